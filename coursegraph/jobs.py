@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegraph.functions.recency import EXPORT_CLOCK
-from coursegraph.plans import activity, models
+from coursegraph.plans import activity, graph, models
 from coursegraph.session import prepare_session
 from coursegraph.sources.tables import TENANT, Exports
 
@@ -156,3 +156,108 @@ def id_collisions(spark: SparkSession, root: str) -> DataFrame:
             "asset": src.table("app7020_content").select(TENANT, F.col("id").alias("id")),
         }
     )
+
+
+# --- knowledge graph --------------------------------------------------------------------------------
+
+
+def conformed_models(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> dict[str, DataFrame]:
+    """The eight models of one run (tenant scope) as lazy DataFrames."""
+    return models.build_models(exports(spark, root), as_of)
+
+
+def knowledge_graph(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> graph.Graph:
+    """Nodes, edges and rejects built lazily from the exports."""
+    src = exports(spark, root)
+    return graph.build_graph(models.build_models(src, as_of), src.tenants())
+
+
+def nodes_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer nodes, one per listed tenant."""
+    return graph.nodes_customer(exports(spark, root).tenants())
+
+
+def nodes_user(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """User nodes, one per tenant and user id."""
+    return graph.nodes_user(user_user_details(spark, root, as_of))
+
+
+def nodes_language(spark: SparkSession, root: str) -> DataFrame:
+    """Language nodes shared by all tenants."""
+    return graph.nodes_language(user_user_language(spark, root))
+
+
+def nodes_course(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """Course nodes, one per tenant and course id."""
+    return graph.nodes_course(course_content_details(spark, root, as_of))
+
+
+def nodes_asset(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """Asset nodes, one per tenant and asset id."""
+    return graph.nodes_asset(asset_content_details(spark, root, as_of))
+
+
+def _edges(spark: SparkSession, root: str, target: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    src = exports(spark, root)
+    built = models.build_models(src, as_of)
+    return graph.edge_set(built, graph.build_nodes(built, src.tenants()), target)
+
+
+def edges_works_at(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """WORKS_AT edges from users to their tenant's customer node."""
+    return _edges(spark, root, "WORKS_AT", as_of)
+
+
+def edges_speaks(spark: SparkSession, root: str) -> DataFrame:
+    """SPEAKS edges from users to language nodes."""
+    return _edges(spark, root, "SPEAKS")
+
+
+def edges_enrolled(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """IS_ENROLLED edges from repeat learners to courses."""
+    return _edges(spark, root, "IS_ENROLLED", as_of)
+
+
+def edges_watched(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """HAS_WATCHED edges from repeat viewers to assets, one per recency bucket."""
+    return _edges(spark, root, "HAS_WATCHED", as_of)
+
+
+def edges_rated_course(spark: SparkSession, root: str) -> DataFrame:
+    """HAS_RATED edges from users to courses, one per distinct rating."""
+    return _edges(spark, root, "HAS_RATED_COURSE")
+
+
+def edges_rated_asset(spark: SparkSession, root: str) -> DataFrame:
+    """HAS_RATED edges from users to assets, one per distinct rating."""
+    return _edges(spark, root, "HAS_RATED_ASSET")
+
+
+def edges_works_at_global(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """WORKS_AT edges matched on the user id alone across tenants."""
+    src = exports(spark, root)
+    details = models.user_user_details(src.get("core_user"), as_of)
+    return graph.edges_works_at_global(details, graph.nodes_user(details), graph.nodes_customer(src.tenants()))
+
+
+def edges_rated_course_global(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """HAS_RATED course edges matched on user and course ids alone across tenants."""
+    src = exports(spark, root)
+    users = graph.nodes_user(models.user_user_details(src.get("core_user"), as_of))
+    courses = graph.nodes_course(models.course_content_details(src.get("learning_course"), as_of))
+    return graph.edges_rated_course_global(models.course_rating(src.get("learning_course_rating_vote")), users, courses)
+
+
+def graph_vertices(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """All nodes with label and tenant."""
+    return graph.vertices(knowledge_graph(spark, root, as_of).nodes)
+
+
+def graph_edges(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """All edges with type and properties."""
+    return graph.all_edges(knowledge_graph(spark, root, as_of).edges)
+
+
+def graph_rejects(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """Model rows that became no node or edge, with the reason."""
+    return knowledge_graph(spark, root, as_of).rejects
