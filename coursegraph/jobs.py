@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegraph.functions.recency import EXPORT_CLOCK
-from coursegraph.plans import activity, graph, models
+from coursegraph.plans import activity, graph, models, quality
 from coursegraph.session import prepare_session
-from coursegraph.sources.tables import TENANT, Exports
+from coursegraph.sources.tables import SOURCE_KINDS, TENANT, Exports
 
 
 def exports(spark: SparkSession, root: str) -> Exports:
@@ -261,3 +261,36 @@ def graph_edges(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame
 def graph_rejects(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
     """Model rows that became no node or edge, with the reason."""
     return knowledge_graph(spark, root, as_of).rejects
+
+
+# --- data checks ------------------------------------------------------------------------------------
+
+
+def _sources(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
+    src = exports(spark, root)
+    return {kind: src.get(kind) for kind in SOURCE_KINDS}
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated values of declared unique columns."""
+    return quality.check_unique(_sources(spark, root))
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of declared not-null columns."""
+    return quality.check_not_null(_sources(spark, root))
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Undeclared codes in coded columns."""
+    return quality.check_accepted_values(_sources(spark, root))
+
+
+def check_unique_composite(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated composite keys per tenant and table."""
+    return quality.check_unique_composite(_sources(spark, root))
+
+
+def check_source_quality(spark: SparkSession, root: str) -> DataFrame:
+    """All 44 rules per tenant with failures and status."""
+    return quality.check_source_quality(_sources(spark, root), exports(spark, root).tenants())

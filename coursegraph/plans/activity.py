@@ -213,3 +213,108 @@ def id_collisions(entities: dict[str, DataFrame]) -> DataFrame:
             ).select(F.lit(name).alias("entity"), "distinct_ids", "colliding_ids", "max_tenants")
         )
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+# --- SQL statements of the same reports at the export clock, for cross-checks in other engines.
+
+
+def _sql():
+    from coursegraph.functions.recency import recency_sql
+    from coursegraph.plans import models as m
+
+    recency_last = recency_sql("1706745600 - CAST(floor(last_viewed / 1000.0) AS BIGINT)")
+    labels = " ".join(f"WHEN {code} THEN '{label}'" for code, label in ENROLMENT_STATUS_LABELS.items())
+    return {
+        "RECENCY_DISTRIBUTION_SQL": " UNION ALL ".join(
+            f"SELECT '{name}' AS model, customer_name, recency, count(*) AS n_rows FROM ({sql}) GROUP BY customer_name, recency"
+            for name, sql in [
+                ("user_user_details", m.USER_DETAILS_SQL),
+                ("course_content_details", m.COURSE_DETAILS_SQL),
+                ("asset_content_details", m.ASSET_DETAILS_SQL),
+                ("course_content_history", m.COURSE_HISTORY_SQL),
+                ("asset_content_history", m.ASSET_HISTORY_SQL),
+            ]
+        ),
+        "REPEAT_USERS_SQL": """
+SELECT 'course' AS source, customer_name, idUser AS user_id, count(*) AS n_rows
+FROM (SELECT DISTINCT customer_name, idUser, idCourse, status, last_update FROM learning_courseuser)
+WHERE idUser IS NOT NULL GROUP BY customer_name, idUser HAVING count(*) >= 2
+UNION ALL
+SELECT 'asset', customer_name, idUser, count(*)
+FROM (SELECT DISTINCT customer_name, idUser, idContent, viewed FROM app7020_content_history)
+WHERE idUser IS NOT NULL GROUP BY customer_name, idUser HAVING count(*) >= 2""",
+        "ENROLMENT_STATUS_MIX_SQL": f"""
+SELECT customer_name, status,
+       CASE WHEN status IS NULL THEN 'missing' ELSE coalesce(CASE status {labels} END, 'undeclared') END AS status_label,
+       count(*) AS n_rows
+FROM (SELECT DISTINCT customer_name, idUser, idCourse, status, last_update FROM learning_courseuser)
+GROUP BY customer_name, status""",
+        "COURSE_COMPLETION_RATES_SQL": """
+SELECT customer_name, idCourse AS course_id, count(DISTINCT idUser) AS enrolled_users,
+       count(DISTINCT idUser) FILTER (WHERE status = 2) AS completed_users,
+       count(DISTINCT idUser) FILTER (WHERE status = 2) / count(DISTINCT idUser) AS completion_rate
+FROM learning_courseuser WHERE idCourse IS NOT NULL AND idUser IS NOT NULL GROUP BY customer_name, idCourse""",
+        "COURSE_RATING_SUMMARY_SQL": """
+SELECT customer_name, idCourse AS course_id, count(*) FILTER (WHERE rating BETWEEN 1 AND 5) AS n_valid,
+       avg(rating) FILTER (WHERE rating BETWEEN 1 AND 5) AS mean_rating,
+       count(*) FILTER (WHERE rating IS NULL OR rating NOT BETWEEN 1 AND 5) AS n_invalid
+FROM (SELECT DISTINCT customer_name, idUser, idCourse, rating FROM learning_course_rating_vote)
+WHERE idCourse IS NOT NULL GROUP BY customer_name, idCourse""",
+        "ASSET_ENGAGEMENT_SQL": f"""
+SELECT customer_name, asset_id, views, viewers, last_viewed, {recency_last} AS last_recency
+FROM (SELECT customer_name, idContent AS asset_id, count(*) AS views, count(DISTINCT idUser) AS viewers,
+             max(viewed) AS last_viewed
+      FROM (SELECT DISTINCT customer_name, idUser, idContent, viewed FROM app7020_content_history)
+      WHERE idContent IS NOT NULL GROUP BY customer_name, idContent)""",
+        "TOP_COURSES_PER_TENANT_SQL": """
+SELECT customer_name, rank, course_id, learners FROM (
+  SELECT customer_name, course_id, learners,
+         CAST(row_number() OVER (PARTITION BY customer_name ORDER BY learners DESC, course_id) AS INTEGER) AS rank
+  FROM (SELECT e.customer_name, e.idCourse AS course_id, count(DISTINCT e.idUser) AS learners
+        FROM learning_courseuser e
+        WHERE e.idUser IS NOT NULL AND e.idCourse IS NOT NULL
+          AND EXISTS (SELECT 1 FROM learning_course c WHERE c.customer_name = e.customer_name AND c.idCourse = e.idCourse)
+        GROUP BY e.customer_name, e.idCourse))
+WHERE rank <= 10""",
+        "LATEST_ENROLMENTS_SQL": """
+SELECT customer_name, user_id, course_id, status, last_update, n_updates FROM (
+  SELECT customer_name, idUser AS user_id, idCourse AS course_id, status, last_update,
+         row_number() OVER (PARTITION BY customer_name, idUser, idCourse
+                            ORDER BY last_update DESC NULLS LAST, status DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY customer_name, idUser, idCourse) AS n_updates
+  FROM (SELECT DISTINCT customer_name, idUser, idCourse, status, last_update FROM learning_courseuser
+        WHERE idUser IS NOT NULL AND idCourse IS NOT NULL))
+WHERE rn = 1""",
+        "USER_LANGUAGE_CONFLICTS_SQL": f"""
+SELECT customer_name, user_id, list_sort(list(user_language)) AS languages, CAST(count(*) AS INTEGER) AS n_languages
+FROM (SELECT DISTINCT customer_name, user_id, user_language FROM ({m.USER_LANGUAGE_SQL})
+      WHERE user_id IS NOT NULL AND user_language IS NOT NULL)
+GROUP BY customer_name, user_id HAVING count(*) >= 2""",
+        "LANGUAGE_MIX_BY_TENANT_SQL": f"""
+WITH l AS (SELECT DISTINCT customer_name, user_id, user_language FROM ({m.USER_LANGUAGE_SQL})
+           WHERE user_id IS NOT NULL AND user_language IS NOT NULL),
+t AS (SELECT customer_name, count(DISTINCT user_id) AS total FROM l GROUP BY customer_name)
+SELECT l.customer_name, l.user_language, count(*) AS users, count(*) / any_value(t.total) AS share
+FROM l JOIN t USING (customer_name) GROUP BY l.customer_name, l.user_language""",
+        "ID_COLLISIONS_SQL": " UNION ALL ".join(
+            f"""SELECT '{entity}' AS entity, count(*) AS distinct_ids, count(*) FILTER (WHERE n > 1) AS colliding_ids,
+       CAST(coalesce(max(n), 1) AS INTEGER) AS max_tenants
+FROM (SELECT {col} AS id, count(DISTINCT customer_name) AS n FROM {table} WHERE {col} IS NOT NULL GROUP BY {col})"""
+            for entity, table, col in [("user", "core_user", "idst"), ("course", "learning_course", "idCourse"),
+                                       ("asset", "app7020_content", "id")]
+        ),
+    }
+
+
+_SQL = _sql()
+RECENCY_DISTRIBUTION_SQL = _SQL["RECENCY_DISTRIBUTION_SQL"]
+REPEAT_USERS_SQL = _SQL["REPEAT_USERS_SQL"]
+ENROLMENT_STATUS_MIX_SQL = _SQL["ENROLMENT_STATUS_MIX_SQL"]
+COURSE_COMPLETION_RATES_SQL = _SQL["COURSE_COMPLETION_RATES_SQL"]
+COURSE_RATING_SUMMARY_SQL = _SQL["COURSE_RATING_SUMMARY_SQL"]
+ASSET_ENGAGEMENT_SQL = _SQL["ASSET_ENGAGEMENT_SQL"]
+TOP_COURSES_PER_TENANT_SQL = _SQL["TOP_COURSES_PER_TENANT_SQL"]
+LATEST_ENROLMENTS_SQL = _SQL["LATEST_ENROLMENTS_SQL"]
+USER_LANGUAGE_CONFLICTS_SQL = _SQL["USER_LANGUAGE_CONFLICTS_SQL"]
+LANGUAGE_MIX_BY_TENANT_SQL = _SQL["LANGUAGE_MIX_BY_TENANT_SQL"]
+ID_COLLISIONS_SQL = _SQL["ID_COLLISIONS_SQL"]
