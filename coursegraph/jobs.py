@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegraph.functions.recency import EXPORT_CLOCK
-from coursegraph.plans import activity, graph, models, quality
+from coursegraph.plans import activity, analytics, graph, models, quality
 from coursegraph.session import prepare_session
 from coursegraph.sources.tables import SOURCE_KINDS, TENANT, Exports
 
@@ -294,3 +294,85 @@ def check_unique_composite(spark: SparkSession, root: str) -> DataFrame:
 def check_source_quality(spark: SparkSession, root: str) -> DataFrame:
     """All 44 rules per tenant with failures and status."""
     return quality.check_source_quality(_sources(spark, root), exports(spark, root).tenants())
+
+
+# --- graph queries -------------------------------------------------------------------------------------
+
+
+class _GraphParts:
+    """Models, nodes and keyed edge rows of one run, built lazily and shared by a query."""
+
+    def __init__(self, spark: SparkSession, root: str, as_of=EXPORT_CLOCK):
+        self.src = exports(spark, root)
+        self.models = models.build_models(self.src, as_of)
+        self.nodes = graph.build_nodes(self.models, self.src.tenants())
+
+    def keyed(self, target: str) -> DataFrame:
+        return graph.keyed_edge_set(self.models, self.nodes, target)
+
+    def edges(self, target: str) -> DataFrame:
+        return graph.edge_set(self.models, self.nodes, target)
+
+
+def user_activity_degrees(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """HAS_WATCHED edges and distinct assets per User node."""
+    parts = _GraphParts(spark, root, as_of)
+    return analytics.user_activity_degrees(parts.nodes["User"], parts.keyed("HAS_WATCHED"))
+
+
+def item_popularity_degrees(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """IS_ENROLLED edges and distinct learners per Course node."""
+    parts = _GraphParts(spark, root, as_of)
+    return analytics.item_popularity_degrees(parts.nodes["Course"], parts.keyed("IS_ENROLLED"))
+
+
+def tenant_behaviour(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """Learning behaviour per tenant and overall."""
+    parts = _GraphParts(spark, root, as_of)
+    return analytics.tenant_behaviour(
+        parts.nodes["User"], parts.keyed("IS_ENROLLED"), parts.keyed("HAS_WATCHED"),
+        [parts.keyed("HAS_RATED_COURSE"), parts.keyed("HAS_RATED_ASSET")],
+    )
+
+
+def match_path_language_completions(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """Completed enrolments in a course whose language the learner speaks."""
+    parts = _GraphParts(spark, root, as_of)
+    return analytics.language_completions(
+        parts.nodes["User"], parts.edges("SPEAKS"), parts.edges("IS_ENROLLED"), parts.nodes["Course"]
+    )
+
+
+def course_co_enrolment(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """Pairs of courses sharing learners, per tenant."""
+    return analytics.course_co_enrolment(_GraphParts(spark, root, as_of).keyed("IS_ENROLLED"))
+
+
+def item_similarity_jaccard(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, k: int = 10) -> DataFrame:
+    """Most similar courses of each course by learner overlap."""
+    return analytics.item_similarity_jaccard(_GraphParts(spark, root, as_of).keyed("IS_ENROLLED"), k)
+
+
+def recommend_courses(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, k: int = 10) -> DataFrame:
+    """Course recommendations per learner from co-enrolment."""
+    return analytics.recommend_courses(_GraphParts(spark, root, as_of).keyed("IS_ENROLLED"), k)
+
+
+def recommend_assets(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, k: int = 10) -> DataFrame:
+    """Asset recommendations per viewer from co-viewing."""
+    return analytics.recommend_assets(_GraphParts(spark, root, as_of).keyed("HAS_WATCHED"), k)
+
+
+def isolated_users(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """User nodes with no learning activity edge."""
+    parts = _GraphParts(spark, root, as_of)
+    activity_edges = [parts.keyed(t) for t in ("IS_ENROLLED", "HAS_WATCHED", "HAS_RATED_COURSE", "HAS_RATED_ASSET")]
+    return analytics.isolated_users(parts.nodes["User"], activity_edges)
+
+
+def user_last_activity(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """Last enrolment update or view of every User node."""
+    parts = _GraphParts(spark, root, as_of)
+    return analytics.user_last_activity(
+        parts.nodes["User"], parts.src.table("learning_courseuser"), parts.src.table("app7020_content_history"), as_of
+    )

@@ -167,19 +167,18 @@ def _customer_keys(customers: DataFrame) -> DataFrame:
     return broadcast_if_small(customers.select(F.col("customer_id").alias(TENANT)))
 
 
-def build_edges(
+def edge_rows(
     rows: DataFrame,
     spec: EdgeSet,
     user_keys: DataFrame | None,
     dst_keys: DataFrame | None,
 ) -> DataFrame:
-    """Edges of one set: model rows with non-NULL keys and properties whose endpoints exist.
+    """Model rows of one edge set that make an edge, still keyed by tenant, user and destination key.
 
     ``user_keys`` is the ``(customer_name, user_id)`` set of User nodes, or
     None when every row's user is known to have a node; ``dst_keys`` is the
     ``(customer_name, <dst_key>)`` set of destination nodes, or None when the
-    destination node exists for every non-NULL key. One row per distinct
-    ``(src, dst, properties)``.
+    destination node exists for every non-NULL key. Rows are not yet distinct.
     """
     cond = F.col("user_id").isNotNull() & F.col(spec.dst_key).isNotNull()
     for p in spec.properties:
@@ -190,11 +189,26 @@ def build_edges(
         cand = cand.join(user_keys, [TENANT, "user_id"], "left_semi")
     if dst_keys is not None:
         cand = cand.join(dst_keys, [TENANT, spec.dst_key] if spec.dst_key != TENANT else [TENANT], "left_semi")
+    return cand
+
+
+def as_edges(cand: DataFrame, spec: EdgeSet) -> DataFrame:
+    """Turn keyed edge rows into ``(src, dst, rel_type, properties)``, one row per distinct edge."""
     return cand.select(
         user_id_col().alias("src"), _dst_id(spec).alias("dst"), F.lit(spec.rel_type).alias("rel_type"), *spec.properties
     ).distinct()
 
 
+def build_edges(
+    rows: DataFrame,
+    spec: EdgeSet,
+    user_keys: DataFrame | None,
+    dst_keys: DataFrame | None,
+) -> DataFrame:
+    """Edges of one set: one row per distinct ``(src, dst, properties)`` whose endpoints exist."""
+    return as_edges(edge_rows(rows, spec, user_keys, dst_keys), spec)
+
+
 def edge_rejects(
     rows: DataFrame,
     spec: EdgeSet,
@@ -281,10 +295,17 @@ def build_nodes(models: dict[str, DataFrame], tenants: DataFrame) -> dict[str, D
 
 
 def edge_set(models: dict[str, DataFrame], nodes: dict[str, DataFrame], target: str) -> DataFrame:
+    """One edge table of the graph."""
     spec, rows, users, dst = _edge_inputs(models, nodes)[target]
     return build_edges(rows, spec, users, dst)
 
 
+def keyed_edge_set(models: dict[str, DataFrame], nodes: dict[str, DataFrame], target: str) -> DataFrame:
+    """Rows of one edge set keyed by tenant, user id and destination key (not yet distinct)."""
+    spec, rows, users, dst = _edge_inputs(models, nodes)[target]
+    return edge_rows(rows, spec, users, dst)
+
+
 def build_graph(models: dict[str, DataFrame], tenants: DataFrame) -> Graph:
     """The whole graph (tenant scope) from the eight models and the tenant list."""
     nodes = build_nodes(models, tenants)
