@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegraph.functions.recency import EXPORT_CLOCK
-from coursegraph.plans import activity, analytics, graph, models, quality
-from coursegraph.session import prepare_session
+from coursegraph.plans import activity, analytics, graph, materialize, models, quality
+from coursegraph.session import fresh_dir, prepare_session
+from coursegraph.sources import catalog, sinks
 from coursegraph.sources.tables import SOURCE_KINDS, TENANT, Exports
 
 
@@ -376,3 +377,39 @@ def user_last_activity(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> Da
     return analytics.user_last_activity(
         parts.nodes["User"], parts.src.table("learning_courseuser"), parts.src.table("app7020_content_history"), as_of
     )
+
+
+# --- runs that store their results ---------------------------------------------------------------------
+
+
+def build_conformed_models(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, out_dir: str | None = None) -> DataFrame:
+    """Build the eight models at one clock (detail tables written by tenant, interaction views); rows per model and tenant."""
+    out_dir = out_dir or fresh_dir(spark, "models")
+    _, counts = materialize.build_conformed_models(exports(spark, root), out_dir, as_of)
+    return counts
+
+
+def load_knowledge_graph(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, out_dir: str | None = None) -> DataFrame:
+    """Write node, edge and reject tables of the graph; incoming, written and rejected rows per target."""
+    src = exports(spark, root)
+    out_dir = out_dir or fresh_dir(spark, "graph")
+    _, report = materialize.load_knowledge_graph(models.build_models(src, as_of), src.tenants(), out_dir)
+    return report
+
+
+def register_tenant_tables(spark: SparkSession, root: str, env: str = "dev") -> DataFrame:
+    """Register each tenant's export of each kind as a catalog table; rows and columns per table."""
+    return catalog.register_tenant_tables(exports(spark, root), env)
+
+
+def export_graph_batches(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, out_dir: str | None = None,
+                         writer=None, batch_rows: int = 200) -> DataFrame:
+    """Load the graph, then deliver every node and edge table in bounded batches to ``writer``.
+
+    Without a writer, batches go to JSON-lines files under ``out_dir``.
+    """
+    src = exports(spark, root)
+    out_dir = out_dir or fresh_dir(spark, "export")
+    tables, _ = materialize.load_knowledge_graph(models.build_models(src, as_of), src.tenants(), f"{out_dir}/graph")
+    writer = writer or sinks.JsonLinesWriter(f"{out_dir}/batches")
+    return materialize.export_graph(tables, writer, f"{out_dir}/stats", batch_rows)

@@ -308,7 +308,11 @@ def keyed_edge_set(models: dict[str, DataFrame], nodes: dict[str, DataFrame], ta
 
 def build_graph(models: dict[str, DataFrame], tenants: DataFrame) -> Graph:
     """The whole graph (tenant scope) from the eight models and the tenant list."""
-    nodes = build_nodes(models, tenants)
+    return connect_nodes(models, build_nodes(models, tenants))
+
+
+def connect_nodes(models: dict[str, DataFrame], nodes: dict[str, DataFrame]) -> Graph:
+    """Edges and rejects of the eight models against given node tables."""
     inputs = _edge_inputs(models, nodes)
     edges = {target: build_edges(rows, spec, users, dst) for target, (spec, rows, users, dst) in inputs.items()}
     rejects = [
