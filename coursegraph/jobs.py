@@ -13,6 +13,7 @@ from coursegraph.functions.recency import EXPORT_CLOCK
 from coursegraph.plans import activity, analytics, graph, materialize, models, quality
 from coursegraph.session import fresh_dir, prepare_session
 from coursegraph.sources import catalog, sinks
+from coursegraph.streaming import daily_views, enrolment_state, watch_edges
 from coursegraph.sources.tables import SOURCE_KINDS, TENANT, Exports
 
 
@@ -132,9 +133,10 @@ def top_courses_per_tenant(spark: SparkSession, root: str, k: int = 10) -> DataF
     return activity.top_courses_per_tenant(src.table("learning_course"), src.table("learning_courseuser"), k)
 
 
-def latest_enrolments(spark: SparkSession, root: str) -> DataFrame:
-    """Current state per tenant, user and course (latest update wins)."""
-    return activity.latest_enrolments(exports(spark, root).table("learning_courseuser"))
+def latest_enrolments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Current state per tenant, user and course (latest update wins), stored as a table partitioned by tenant."""
+    state = activity.latest_enrolments(exports(spark, root).table("learning_courseuser"))
+    return sinks.write_table(state, out_dir or fresh_dir(spark, "latest-enrolments"), partition_by=TENANT)
 
 
 def user_language_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -413,3 +415,35 @@ def export_graph_batches(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, out
     tables, _ = materialize.load_knowledge_graph(models.build_models(src, as_of), src.tenants(), f"{out_dir}/graph")
     writer = writer or sinks.JsonLinesWriter(f"{out_dir}/batches")
     return materialize.export_graph(tables, writer, f"{out_dir}/stats", batch_rows)
+
+
+# --- streams ---------------------------------------------------------------------------------------------
+
+
+def stream_daily_views(spark: SparkSession, root: str, out_dir: str | None = None, checkpoint: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily views and viewers per tenant, maintained from the view files arriving under ``root``."""
+    prepare_session(spark)
+    return daily_views.maintain_daily_views(
+        spark, root, out_dir or fresh_dir(spark, "daily-views"), checkpoint or fresh_dir(spark, "daily-views-checkpoint"),
+        max_files_per_trigger,
+    )
+
+
+def stream_enrolment_upsert(spark: SparkSession, root: str, out_dir: str | None = None, checkpoint: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current enrolment state, upserted from the enrolment files arriving under ``root``."""
+    prepare_session(spark)
+    return enrolment_state.upsert_enrolments(
+        spark, root, out_dir or fresh_dir(spark, "enrolments"), checkpoint or fresh_dir(spark, "enrolments-checkpoint"),
+        max_files_per_trigger,
+    )
+
+
+def stream_watch_edges(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, out_dir: str | None = None,
+                       checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """HAS_WATCHED edges, kept up to date from the view files arriving under ``root``."""
+    return watch_edges.maintain_watch_edges(
+        spark, root, exports(spark, root), out_dir or fresh_dir(spark, "watch-edges"),
+        checkpoint or fresh_dir(spark, "watch-edges-checkpoint"), as_of, max_files_per_trigger,
+    )

@@ -296,6 +296,11 @@ WITH l AS (SELECT DISTINCT customer_name, user_id, user_language FROM ({m.USER_L
 t AS (SELECT customer_name, count(DISTINCT user_id) AS total FROM l GROUP BY customer_name)
 SELECT l.customer_name, l.user_language, count(*) AS users, count(*) / any_value(t.total) AS share
 FROM l JOIN t USING (customer_name) GROUP BY l.customer_name, l.user_language""",
+        "DAILY_VIEWS_SQL": """
+SELECT customer_name, CAST(make_timestamp(viewed * 1000) AS DATE) AS view_date, count(*) AS views,
+       count(DISTINCT idUser) AS viewers
+FROM (SELECT DISTINCT customer_name, idUser, idContent, viewed FROM app7020_content_history WHERE viewed IS NOT NULL)
+GROUP BY 1, 2""",
         "ID_COLLISIONS_SQL": " UNION ALL ".join(
             f"""SELECT '{entity}' AS entity, count(*) AS distinct_ids, count(*) FILTER (WHERE n > 1) AS colliding_ids,
        CAST(coalesce(max(n), 1) AS INTEGER) AS max_tenants
@@ -318,3 +323,4 @@ LATEST_ENROLMENTS_SQL = _SQL["LATEST_ENROLMENTS_SQL"]
 USER_LANGUAGE_CONFLICTS_SQL = _SQL["USER_LANGUAGE_CONFLICTS_SQL"]
 LANGUAGE_MIX_BY_TENANT_SQL = _SQL["LANGUAGE_MIX_BY_TENANT_SQL"]
 ID_COLLISIONS_SQL = _SQL["ID_COLLISIONS_SQL"]
+DAILY_VIEWS_SQL = _SQL["DAILY_VIEWS_SQL"]

@@ -131,3 +131,17 @@ def export_graph(tables: dict[str, DataFrame], writer: BatchWriter, stats_dir: s
         F.coalesce(F.col("batches"), F.lit(0)).cast("long").alias("batches"),
         F.coalesce(F.col("max_batch_rows"), F.lit(0)).cast("long").alias("max_batch_rows"),
     )
+
+
+def merge_node_snapshot(existing: DataFrame, incoming: DataFrame, out_path: str, key=("id",), match: str = "key") -> DataFrame:
+    """Merge incoming nodes into an existing snapshot and write the result as a new table."""
+    from coursegraph.operators.graph_merge import merge_nodes
+
+    return write_table(merge_nodes(existing, incoming, key, match), out_path, partition_by=None)
+
+
+def merge_edge_snapshot(existing: DataFrame, incoming: DataFrame, out_path: str) -> DataFrame:
+    """Add incoming edges to an existing edge snapshot and write the result as a new table."""
+    from coursegraph.operators.graph_merge import merge_edges
+
+    return write_table(merge_edges(existing, incoming), out_path, partition_by=None)

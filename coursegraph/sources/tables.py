@@ -192,13 +192,18 @@ class Exports:
     tenant exports the kind; ``table(kind)`` returns a typed empty frame instead.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, folders: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, folders: Mapping[str, str] | None = None,
+                 overrides: Mapping[str, DataFrame | None] | None = None):
         if (root is None) == (folders is None):
             raise ValueError("give exactly one of root or folders")
         self.spark = spark
         self.root = root
         self.folders = dict(folders) if folders is not None else None
-        self._cache: dict[str, DataFrame | None] = {}
+        self._cache: dict[str, DataFrame | None] = dict(overrides or {})
+
+    def with_tables(self, **tables: DataFrame | None) -> "Exports":
+        """The same exports with some kinds replaced by given (conformed) frames."""
+        return Exports(self.spark, self.root, self.folders, {**self._cache, **tables})
 
     def get(self, kind: str) -> DataFrame | None:
         if kind not in self._cache:
