@@ -447,3 +447,49 @@ def stream_watch_edges(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, out_d
         spark, root, exports(spark, root), out_dir or fresh_dir(spark, "watch-edges"),
         checkpoint or fresh_dir(spark, "watch-edges-checkpoint"), as_of, max_files_per_trigger,
     )
+
+
+# --- whole-graph algorithms ---------------------------------------------------------------------------
+
+
+def learner_components(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """Connected components of users and items linked by enrolments, views and ratings."""
+    parts = _GraphParts(spark, root, as_of)
+    edges = [parts.edges(t) for t in ("IS_ENROLLED", "HAS_WATCHED", "HAS_RATED_COURSE", "HAS_RATED_ASSET")]
+    return analytics.learner_components(parts.nodes, edges)
+
+
+def course_pagerank(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """PageRank of courses over the enrolment graph."""
+    parts = _GraphParts(spark, root, as_of)
+    return analytics.course_pagerank(parts.nodes, parts.edges("IS_ENROLLED"))
+
+
+def community_labels(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, iterations: int = 5) -> DataFrame:
+    """Communities of learners and items by label propagation over enrolments and views."""
+    parts = _GraphParts(spark, root, as_of)
+    return analytics.community_labels(parts.nodes, [parts.edges("IS_ENROLLED"), parts.edges("HAS_WATCHED")], iterations)
+
+
+def approx_distinct_viewers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct viewers per asset over the full view history."""
+    return activity.approx_distinct_viewers(exports(spark, root).table("app7020_content_history"))
+
+
+def approx_view_age_quantiles(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """Approximate median and 90th percentile view age per tenant."""
+    from coursegraph.functions.recency import clock_seconds
+
+    views = exports(spark, root).table("app7020_content_history")
+    return activity.approx_view_age_quantiles(views, clock_seconds(as_of) * 1000)
+
+
+def learned_rating_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train a rating model on ratings, enrolments and views; held-out error against the training mean."""
+    from coursegraph.plans import rating_model
+
+    src = exports(spark, root)
+    return rating_model.evaluate(
+        src.table("learning_course_rating_vote"), src.table("app7020_content_rating"),
+        src.table("learning_courseuser"), src.table("app7020_content_history"),
+    )

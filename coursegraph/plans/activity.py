@@ -324,3 +324,31 @@ USER_LANGUAGE_CONFLICTS_SQL = _SQL["USER_LANGUAGE_CONFLICTS_SQL"]
 LANGUAGE_MIX_BY_TENANT_SQL = _SQL["LANGUAGE_MIX_BY_TENANT_SQL"]
 ID_COLLISIONS_SQL = _SQL["ID_COLLISIONS_SQL"]
 DAILY_VIEWS_SQL = _SQL["DAILY_VIEWS_SQL"]
+
+
+# --- approximate dashboards -------------------------------------------------------------------------
+
+
+def approx_distinct_viewers(views: DataFrame, relative_error: float = 0.02) -> DataFrame:
+    """Estimated distinct viewers per asset with a HyperLogLog++ sketch (exact for small counts).
+
+    The sketch is built per map task and merged, so the hottest asset costs
+    one small sketch per task; duplicate rows never change the estimate.
+    """
+    return views.where(F.col("idContent").isNotNull()).groupBy(TENANT, F.col("idContent").alias("asset_id")).agg(
+        F.approx_count_distinct("idUser", rsd=relative_error).cast("long").alias("viewers")
+    )
+
+
+def approx_view_age_quantiles(views: DataFrame, as_of_millis: int = 1706745600000, accuracy: int = 10000) -> DataFrame:
+    """Approximate median and 90th percentile of view age in days per tenant.
+
+    Exact duplicate rows count once. ``percentile_approx`` keeps a bounded
+    summary per task (rank error about 1/``accuracy``).
+    """
+    rows = distinct_rows(views.select(TENANT, "idUser", "idContent", "viewed")).where(F.col("viewed").isNotNull())
+    age = (F.lit(as_of_millis) - F.col("viewed")) / F.lit(86400000.0)
+    q = F.percentile_approx(age, [0.5, 0.9], accuracy)
+    return rows.groupBy(TENANT).agg(q.alias("_q")).select(
+        TENANT, F.col("_q")[0].alias("p50_age_days"), F.col("_q")[1].alias("p90_age_days")
+    )

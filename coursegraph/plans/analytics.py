@@ -373,3 +373,36 @@ RECOMMEND_COURSES_SQL = _SQL["RECOMMEND_COURSES_SQL"]
 RECOMMEND_ASSETS_SQL = _SQL["RECOMMEND_ASSETS_SQL"]
 ISOLATED_USERS_SQL = _SQL["ISOLATED_USERS_SQL"]
 USER_LAST_ACTIVITY_SQL = _SQL["USER_LAST_ACTIVITY_SQL"]
+
+
+# --- whole-graph algorithms ----------------------------------------------------------------------
+
+
+def _node_ids(nodes: dict[str, DataFrame], labels: Sequence[str]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), [nodes[label].select("id") for label in labels])
+
+
+def _links(edges: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), [e.select("src", "dst") for e in edges]).distinct()
+
+
+def learner_components(nodes: dict[str, DataFrame], edges: Sequence[DataFrame]) -> DataFrame:
+    """Connected groups of users, courses and assets linked by learning activity edges (undirected)."""
+    from coursegraph.operators.graph_algorithms import connected_components
+
+    return connected_components(_node_ids(nodes, ["User", "Course", "Asset"]), _links(edges))
+
+
+def course_pagerank(nodes: dict[str, DataFrame], enrolled: DataFrame) -> DataFrame:
+    """PageRank of Course nodes over the learner-course enrolment graph (links in both directions)."""
+    from coursegraph.operators.graph_algorithms import pagerank
+
+    ranks = pagerank(_node_ids(nodes, ["User", "Course"]), _links([enrolled]))
+    return ranks.join(nodes["Course"].select("id"), "id", "left_semi")
+
+
+def community_labels(nodes: dict[str, DataFrame], edges: Sequence[DataFrame], iterations: int = 5) -> DataFrame:
+    """Communities of learners and items by label propagation over enrolments and views."""
+    from coursegraph.operators.graph_algorithms import label_propagation
+
+    return label_propagation(_node_ids(nodes, ["User", "Course", "Asset"]), _links(edges), iterations)
