@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursegraph.functions.recency import EXPORT_CLOCK, recency_from_millis
+from coursegraph.operators.relational import spread_join
 from coursegraph.sources.tables import TENANT
 
 
@@ -180,9 +181,9 @@ def co_occurrence(pairs: DataFrame, ordered: bool = False) -> DataFrame:
     a = pairs.select(TENANT, "user_id", F.col("item_id").alias("item_a"))
     b = pairs.select(TENANT, "user_id", F.col("item_id").alias("item_b"))
     cond = F.col("item_a") != F.col("item_b") if ordered else F.col("item_a") < F.col("item_b")
-    return a.join(b, [TENANT, "user_id"]).where(cond).groupBy(TENANT, "item_a", "item_b").agg(
-        F.count(F.lit(1)).alias("shared_users")
-    )
+    return spread_join(a, b, [TENANT, "user_id"], split_by="item_a").where(cond).groupBy(
+        TENANT, "item_a", "item_b"
+    ).agg(F.count(F.lit(1)).alias("shared_users"))
 
 
 def course_co_enrolment(enrolled: DataFrame) -> DataFrame:
@@ -233,7 +234,9 @@ def recommend(pairs: DataFrame, k: int = 10) -> DataFrame:
     """
     co = co_occurrence(pairs, ordered=True)
     held = pairs.select(TENANT, "user_id", F.col("item_id").alias("item_a"))
-    scores = held.join(co, [TENANT, "item_a"]).groupBy(TENANT, "user_id", F.col("item_b").alias("item_id")).agg(
+    scores = spread_join(held, co, [TENANT, "item_a"], split_by="user_id").groupBy(
+        TENANT, "user_id", F.col("item_b").alias("item_id")
+    ).agg(
         F.sum("shared_users").cast("long").alias("score")
     )
     fresh = scores.join(pairs, [TENANT, "user_id", "item_id"], "left_anti")
