@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import pytest
 
 from coursegraph import jobs
@@ -9,14 +12,17 @@ from tests.conftest import data
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()
 
 
 def test_filters_pushed_to_scan(spark):
     users = _plan(jobs.user_user_details(spark, data("sf0.001")))
-    assert "IsNotNull(register_date)" in users
+    assert "PushedFilters: [IsNotNull(register_date)]" in users
     languages = _plan(jobs.user_user_language(spark, data("sf0.001")))
-    assert "EqualTo(path_name,ui.language)" in languages
+    assert "EqualTo(path_name,ui.language)" in languages and "PushedFilters" in languages
 
 
 def test_columns_pruned_at_scan(spark):
