@@ -15,6 +15,7 @@ import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,26 +57,37 @@ BatchWriter = Callable[[str, str, list[dict]], None]
 DELIVERY_SCHEMA = T.StructType([T.StructField("target", T.StringType()), T.StructField("rows", T.LongType())])
 
 
+def _filesystem(folder: str) -> tuple[pafs.FileSystem, str]:
+    """The file system and path of a folder given as a plain path, a ``file:`` URI or another URI."""
+    if folder.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + folder[len("file:"):].lstrip("/")
+    if "://" in folder:
+        return pafs.FileSystem.from_uri(folder)
+    return pafs.LocalFileSystem(), os.path.abspath(folder)
+
+
 class JsonLinesWriter:
     """Idempotent writer of row batches as JSON-lines files ``<folder>/<target>/<batch_id>.jsonl``.
 
-    A retried task rewrites the same file, so each row is stored exactly once.
-    The folder must be visible to every executor (a shared mount).
+    ``folder`` may be a local path or any URI Arrow's file systems understand
+    (``file:``, ``hdfs://``, ``s3://``); it must be reachable from every
+    executor. A batch is written under a temporary name and moved into place,
+    and a retried task rewrites the same file, so each row is stored exactly once.
     """
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def __call__(self, target: str, batch_id: str, rows: list[dict]) -> None:
-        directory = os.path.join(self.folder, target)
-        os.makedirs(directory, exist_ok=True)
-        final = os.path.join(directory, f"{batch_id}.jsonl")
-        partial = final + ".partial"
-        with open(partial, "w", encoding="utf-8") as fh:
-            for row in rows:
-                fh.write(json.dumps(row, default=str, ensure_ascii=False))
-                fh.write("\n")
-        os.replace(partial, final)
+        fs, base = _filesystem(self.folder)
+        directory = f"{base.rstrip('/')}/{target}"
+        fs.create_dir(directory, recursive=True)
+        final = f"{directory}/{batch_id}.jsonl"
+        partial = f"{final}.partial"
+        payload = "".join(json.dumps(row, default=str, ensure_ascii=False) + "\n" for row in rows)
+        with fs.open_output_stream(partial) as out:
+            out.write(payload.encode("utf-8"))
+        fs.move(partial, final)
 
 
 def _ship_by_value(obj) -> None:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from coursegraph.sources import catalog
-from coursegraph.sources.sinks import JsonLinesWriter, delivery_report, export_batches, write_table
+from coursegraph.sources.sinks import JsonLinesWriter, delivery_report, export_batches, scan_models, write_table
 from coursegraph.sources.tables import SOURCE_KINDS, TENANT, Exports
 from tests.conftest import data
 from tests.helpers import rows_of
@@ -28,6 +30,20 @@ def test_export_delivers_every_row_once_in_bounded_batches(spark, scratch_dir):
     assert report.batches == len(os.listdir(folder))
 
 
+def test_writer_accepts_file_uris(spark, scratch_dir):
+    writer = JsonLinesWriter(f"file:{scratch_dir}/uri")
+    writer("Thing", "00000-000000", [{"id": 1}, {"id": 2}])
+    with open(f"{scratch_dir}/uri/Thing/00000-000000.jsonl", encoding="utf-8") as fh:
+        assert [json.loads(line)["id"] for line in fh] == [1, 2]
+
+
+def test_scan_models_stops_when_one_is_missing(spark):
+    spark.range(3).createOrReplaceTempView("model_present")
+    with pytest.raises(LookupError):
+        scan_models(spark, ["model_present", "model_absent"])
+    assert scan_models(spark, ["model_present"])["model_present"].count() == 3
+
+
 def test_partitioned_table_reads_back(spark, scratch_dir):
     src = Exports(spark, data("sf0.001")).table("core_user")
     back = write_table(src, f"{scratch_dir}/users", partition_by=TENANT)
