@@ -131,13 +131,6 @@ def check_source_quality(sources: dict[str, DataFrame | None], tenants: DataFram
     44-entry literal), then failures are joined on by tenant and rule; a rule
     with no computed failures belongs to a table the tenant lacks.
     """
-    present = [df.select(TENANT).distinct() for df in sources.values() if df is not None]
-    if tenants is not None:
-        present.append(tenants.select(F.col("customer_id").alias(TENANT)))
-    universe = _union(present).distinct()
-    rules = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(k).alias("check_name"))
-                      for t, c, k in all_rules()])
-    grid = universe.select(TENANT, F.explode(rules).alias("_r")).select(TENANT, "_r.*")
     failures = _union(
         [
             rule_failures(df, t, UNIQUE_RULES.get(t, []), NOT_NULL_RULES.get(t, []), ACCEPTED_VALUES.get(t, []))
@@ -145,6 +138,14 @@ def check_source_quality(sources: dict[str, DataFrame | None], tenants: DataFram
             if df is not None
         ]
     )
+    # Every tenant with rows in a table has failure rows for it, so the failures list the tenants.
+    present = [failures.select(TENANT)]
+    if tenants is not None:
+        present.append(tenants.select(F.col("customer_id").alias(TENANT)))
+    universe = _union(present).distinct()
+    rules = F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"), F.lit(k).alias("check_name"))
+                      for t, c, k in all_rules()])
+    grid = universe.select(TENANT, F.explode(rules).alias("_r")).select(TENANT, "_r.*")
     joined = grid.join(failures, [TENANT, "table_name", "column_name", "check_name"], "left")
     status = F.when(F.col("failures").isNull(), F.lit("skipped")).when(F.col("failures") == 0, F.lit("pass")).otherwise(F.lit("fail"))
     return joined.select(TENANT, "table_name", "column_name", "check_name", "failures", status.alias("status"))
