@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from coursegraph.functions.recency import EXPORT_CLOCK, recency_from_millis
 from coursegraph.operators.relational import spread_join
+from coursegraph.session import shared_dir
 from coursegraph.sources.tables import TENANT
 
 
@@ -28,6 +29,19 @@ def _pairs(keyed: DataFrame, item_col: str = "item_id") -> DataFrame:
     return keyed.select(TENANT, "user_id", F.col(item_col).alias("item_id")).distinct()
 
 
+def _stored_pairs(keyed: DataFrame) -> DataFrame:
+    """Distinct pairs checkpointed to the shared folder.
+
+    Co-occurrence queries read the pairs several times (both sides of the
+    self-join, the key counts that decide splitting, the held items); storing
+    them once keeps the models and endpoint checks behind them from being
+    recomputed for every read.
+    """
+    pairs = _pairs(keyed)
+    shared_dir(pairs.sparkSession)
+    return pairs.checkpoint(eager=True)
+
+
 # --- degrees ----------------------------------------------------------------------------------
 
 
@@ -188,7 +202,7 @@ def co_occurrence(pairs: DataFrame, ordered: bool = False) -> DataFrame:
 
 def course_co_enrolment(enrolled: DataFrame) -> DataFrame:
     """Unordered pairs of courses of one tenant with the number of learners enrolled in both."""
-    return co_occurrence(_pairs(enrolled)).select(
+    return co_occurrence(_stored_pairs(enrolled)).select(
         TENANT, F.col("item_a").alias("course_a"), F.col("item_b").alias("course_b"), "shared_users"
     )
 
@@ -221,7 +235,7 @@ def jaccard_similarity(pairs: DataFrame, k: int = 10) -> DataFrame:
 
 def item_similarity_jaccard(enrolled: DataFrame, k: int = 10) -> DataFrame:
     """Up to ``k`` most similar courses of the same tenant for every course, by shared learners."""
-    return jaccard_similarity(_pairs(enrolled), k).select(
+    return jaccard_similarity(_stored_pairs(enrolled), k).select(
         TENANT, F.col("item_a").alias("course_id"), F.col("item_b").alias("similar_course_id"), "similarity", "rank"
     )
 
@@ -245,12 +259,12 @@ def recommend(pairs: DataFrame, k: int = 10) -> DataFrame:
 
 def recommend_courses(enrolled: DataFrame, k: int = 10) -> DataFrame:
     """Courses to recommend to each learner from co-enrolment within the tenant."""
-    return recommend(_pairs(enrolled), k).select(TENANT, "user_id", F.col("item_id").alias("course_id"), "score", "rank")
+    return recommend(_stored_pairs(enrolled), k).select(TENANT, "user_id", F.col("item_id").alias("course_id"), "score", "rank")
 
 
 def recommend_assets(watched: DataFrame, k: int = 10) -> DataFrame:
     """Assets to recommend to each viewer from co-viewing within the tenant."""
-    return recommend(_pairs(watched), k).select(TENANT, "user_id", F.col("item_id").alias("asset_id"), "score", "rank")
+    return recommend(_stored_pairs(watched), k).select(TENANT, "user_id", F.col("item_id").alias("asset_id"), "score", "rank")
 
 
 # --- activity per user node -----------------------------------------------------------------------
