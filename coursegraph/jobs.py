@@ -391,11 +391,22 @@ def build_conformed_models(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, o
     return counts
 
 
+def _built_models(spark: SparkSession, src, as_of, out_dir: str) -> dict[str, DataFrame]:
+    """Run the model build, register every model by name, and read them back by name.
+
+    Reading back stops before anything else runs if a model is missing.
+    """
+    stored, _ = materialize.build_conformed_models(src, f"{out_dir}/conformed", as_of)
+    for name in models.DETAIL_MODELS:
+        stored[name].createOrReplaceTempView(name)
+    return sinks.scan_models(spark, list(models.MODEL_NAMES))
+
+
 def load_knowledge_graph(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, out_dir: str | None = None) -> DataFrame:
-    """Write node, edge and reject tables of the graph; incoming, written and rejected rows per target."""
+    """Build the models, then write node, edge and reject tables; incoming, written and rejected rows per target."""
     src = exports(spark, root)
     out_dir = out_dir or fresh_dir(spark, "graph")
-    _, report = materialize.load_knowledge_graph(models.build_models(src, as_of), src.tenants(), out_dir)
+    _, report = materialize.load_knowledge_graph(_built_models(spark, src, as_of, out_dir), src.tenants(), out_dir)
     return report
 
 
@@ -412,7 +423,7 @@ def export_graph_batches(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, out
     """
     src = exports(spark, root)
     out_dir = out_dir or fresh_dir(spark, "export")
-    tables, _ = materialize.load_knowledge_graph(models.build_models(src, as_of), src.tenants(), f"{out_dir}/graph")
+    tables, _ = materialize.load_knowledge_graph(_built_models(spark, src, as_of, out_dir), src.tenants(), f"{out_dir}/graph")
     writer = writer or sinks.JsonLinesWriter(f"{out_dir}/batches")
     return materialize.export_graph(tables, writer, f"{out_dir}/stats", batch_rows)
 

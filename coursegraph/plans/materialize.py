@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursegraph.functions.recency import EXPORT_CLOCK
+from coursegraph.functions.text import stringify_timestamps
 from coursegraph.plans import graph as g
 from coursegraph.plans import models as m
 from coursegraph.sources.sinks import (
@@ -119,9 +120,11 @@ EXPORT_ORDER = NODE_ORDER + g.EDGE_TARGETS
 def export_graph(tables: dict[str, DataFrame], writer: BatchWriter, stats_dir: str, batch_rows: int = 200) -> DataFrame:
     """Deliver node tables (customers first), then edge tables, to ``writer`` in bounded batches.
 
+    Timestamp columns are handed over as text; epoch-millisecond columns stay numbers.
+
     Returns rows delivered, writer calls and largest batch per target.
     """
-    stats = [export_batches(tables[t], t, writer, f"{stats_dir}/{t}", batch_rows) for t in EXPORT_ORDER]
+    stats = [export_batches(stringify_timestamps(tables[t]), t, writer, f"{stats_dir}/{t}", batch_rows) for t in EXPORT_ORDER]
     report = delivery_report(reduce(lambda a, b: a.unionByName(b), stats))
     # Targets whose table is empty get no writer call, but still a row.
     targets = tables["Customer"].sparkSession.createDataFrame([(t,) for t in EXPORT_ORDER], "target string")
