@@ -30,15 +30,6 @@ def recency_distribution(models: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), parts)
 
 
-def model_row_counts(models: dict[str, DataFrame]) -> DataFrame:
-    """Rows of every model per tenant."""
-    parts = [
-        df.groupBy(TENANT).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("model"), TENANT, "n_rows")
-        for name, df in models.items()
-    ]
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
 def repeat_users(enrolments: DataFrame | None, views: DataFrame | None, min_rows: int = 2) -> DataFrame:
     """Users with at least ``min_rows`` distinct enrolment rows, or distinct view rows, in their tenant."""
     parts = []

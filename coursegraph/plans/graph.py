@@ -24,13 +24,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from coursegraph.functions.text import timestamp_text
 from coursegraph.operators.relational import broadcast_if_small, greatest_per_key
 from coursegraph.sources.tables import TENANT
 
-NODE_LABELS = ("Customer", "User", "UserLanguage", "Course", "Asset")
 EDGE_TARGETS = (
     "WORKS_AT",
     "SPEAKS",
@@ -41,18 +39,6 @@ EDGE_TARGETS = (
 )
 EDGE_PROPERTIES = ("status", "recency", "rating")
 
-REJECT_SCHEMA = T.StructType(
-    [
-        T.StructField("model", T.StringType()),
-        T.StructField("target", T.StringType()),
-        T.StructField(TENANT, T.StringType()),
-        T.StructField("src_key", T.LongType()),
-        T.StructField("dst_key", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-
-
 def keyed_id(label: str, tenant: Column, key: Column) -> Column:
     """Node id ``<label>:<tenant>:<key>``."""
     return F.concat(F.lit(f"{label}:"), tenant, F.lit(":"), key.cast("string"))
@@ -151,7 +137,6 @@ IS_ENROLLED = EdgeSet("IS_ENROLLED", "IS_ENROLLED", "course_content_history", "C
 HAS_WATCHED = EdgeSet("HAS_WATCHED", "HAS_WATCHED", "asset_content_history", "Asset", "item_id", ("recency",))
 HAS_RATED_COURSE = EdgeSet("HAS_RATED_COURSE", "HAS_RATED", "course_rating", "Course", "item_id", ("rating",))
 HAS_RATED_ASSET = EdgeSet("HAS_RATED_ASSET", "HAS_RATED", "asset_rating", "Asset", "item_id", ("rating",))
-EDGE_SETS = (WORKS_AT, SPEAKS, IS_ENROLLED, HAS_WATCHED, HAS_RATED_COURSE, HAS_RATED_ASSET)
 
 
 def _dst_id(spec: EdgeSet) -> Column:

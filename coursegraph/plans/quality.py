@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from coursegraph.operators.quality import (
     accepted_values_violations,
@@ -72,15 +71,6 @@ COMPOSITE_KEYS = {
 
 TABLES = tuple(NOT_NULL_RULES)
 
-RULE_SCHEMA = T.StructType(
-    [
-        T.StructField("table_name", T.StringType()),
-        T.StructField("column_name", T.StringType()),
-        T.StructField("check_name", T.StringType()),
-    ]
-)
-
-
 def all_rules() -> list[tuple[str, str, str]]:
     """Every declared rule as (table, column, check); 44 in all."""
     rules = []
