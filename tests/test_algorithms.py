@@ -67,3 +67,49 @@ def test_label_propagation_separates_cliques(spark):
     got = {r.id: r.community for r in label_propagation(v, e, iterations=5).collect()}
     assert len({got[x] for x in "pqr"}) == 1 and len({got[x] for x in "xyz"}) == 1
     assert got["p"] != got["z"]
+
+
+def test_jobs_on_bundled_tables_match_brute_force(spark):
+    from coursegraph import jobs
+    from coursegraph.plans import graph as g
+    from tests.conftest import data
+    from tests.helpers import duck
+
+    root = data("sf0.001")
+    con = duck(root)
+    vertices = [r[0] for r in con.execute(g._graph_sql("SELECT id FROM vertices WHERE label IN ('User','Course','Asset')")).fetchall()]
+    links = con.execute(g._graph_sql(
+        "SELECT DISTINCT src, dst FROM all_edges WHERE rel_type IN ('IS_ENROLLED','HAS_WATCHED','HAS_RATED')")).fetchall()
+    parent = {v: v for v in vertices}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for a, b in links:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    sizes = {}
+    for v in vertices:
+        sizes[find(v)] = sizes.get(find(v), 0) + 1
+    got = {r.id: (r.component, r.size) for r in jobs.learner_components(spark, root).collect()}
+    assert got == {v: (find(v), sizes[find(v)]) for v in vertices}
+
+    nodes = [r[0] for r in con.execute(g._graph_sql("SELECT id FROM vertices WHERE label IN ('User','Course')")).fetchall()]
+    pairs = con.execute(g._graph_sql("SELECT DISTINCT src, dst FROM e_enrolled")).fetchall()
+    idx = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    src = np.array([idx[a] for a, b in pairs] + [idx[b] for a, b in pairs], dtype=int)
+    dst = np.array([idx[b] for a, b in pairs] + [idx[a] for a, b in pairs], dtype=int)
+    deg = np.bincount(src, minlength=n).astype(float)
+    r = np.full(n, 1.0 / n)
+    for _ in range(3000):
+        recv = np.zeros(n)
+        np.add.at(recv, dst, r[src] / deg[src])
+        r = 0.15 / n + 0.85 * recv + 0.85 * r[deg == 0].sum() / n
+    ranks = {row.id: row.rank for row in jobs.course_pagerank(spark, root).collect()}
+    assert set(ranks) == {v for v in nodes if v.startswith("Course:")}
+    for v, rank in ranks.items():
+        assert abs(rank - r[idx[v]]) / r[idx[v]] < 1e-3
