@@ -113,3 +113,35 @@ def test_jobs_on_bundled_tables_match_brute_force(spark):
     assert set(ranks) == {v for v in nodes if v.startswith("Course:")}
     for v, rank in ranks.items():
         assert abs(rank - r[idx[v]]) / r[idx[v]] < 1e-3
+
+
+def test_community_job_matches_plain_label_propagation(spark):
+    from collections import Counter
+
+    from coursegraph import jobs
+    from coursegraph.plans import graph as g
+    from tests.conftest import data
+    from tests.helpers import duck
+
+    root = data("sf0.001")
+    con = duck(root)
+    vertices = [r[0] for r in con.execute(g._graph_sql("SELECT id FROM vertices WHERE label IN ('User','Course','Asset')")).fetchall()]
+    links = con.execute(g._graph_sql(
+        "SELECT DISTINCT src, dst FROM all_edges WHERE rel_type IN ('IS_ENROLLED','HAS_WATCHED')")).fetchall()
+    neighbours = {v: set() for v in vertices}
+    for a, b in links:
+        if a != b:
+            neighbours[a].add(b)
+            neighbours[b].add(a)
+    label = {v: v for v in vertices}
+    for _ in range(5):
+        new = {}
+        for v in vertices:
+            votes = Counter(label[w] for w in neighbours[v])
+            votes[label[v]] += 1
+            top = max(votes.values())
+            new[v] = min(x for x, c in votes.items() if c == top)
+        label = new
+    sizes = Counter(label.values())
+    got = {r.id: (r.community, r.size) for r in jobs.community_labels(spark, root).collect()}
+    assert got == {v: (label[v], sizes[label[v]]) for v in vertices}
