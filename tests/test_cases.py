@@ -145,3 +145,18 @@ def test_adding_a_tenant_changes_no_other_tenant(spark, two_tenants):
     extra = spark.createDataFrame([("c3", 1, 10, 1, ms(1)), ("c3", 2, 10, 1, ms(2))], source_schema("learning_courseuser"))
     after = m.course_content_history(frames["learning_courseuser"].unionByName(extra), CLOCK)
     assert {tuple(r) for r in after.where(F.col("customer_name") != "c3").collect()} == before
+
+
+def test_recency_never_rises_with_age(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(st.integers(min_value=-10**9, max_value=10**10), min_size=1, max_size=200))
+    def check(ages):
+        df = spark.createDataFrame([(a,) for a in sorted(ages)], "age long")
+        scores = [r[0] for r in df.select(recency_from_age(F.col("age"))).collect()]
+        assert all(1 <= s <= 9 for s in scores)
+        assert all(a >= b for a, b in zip(scores, scores[1:]))
+
+    check()
