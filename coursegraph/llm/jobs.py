@@ -2,16 +2,42 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursegraph.llm.html_text import main_text
 from coursegraph.llm.mixing import mix_sources
-from coursegraph.llm.tables import read_table
+from coursegraph.llm.tables import read_table, stored
+from coursegraph.llm.token_files import read_token_files, token_folder, write_token_files
+from coursegraph.llm.top_products import quantized, top_products
 from coursegraph.session import prepare_session
 
+QUERY_EVERY = 50  # vectors whose id is divisible by this are the queries
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others, components in 1/256 steps."""
+    vectors = stored(quantized(read_table(prepare_session(spark), folder, "embeddings"), "vec_id", "embedding", 256), "vectors")
+    return top_products(vectors.where(F.col("id") % QUERY_EVERY == 0), vectors, 5)
+
+
+def tokenize_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token-id files and read back each one's place, length and checksum."""
+    docs = read_table(prepare_session(spark), folder, "documents")
+    out = token_folder(docs)
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return read_token_files(write_token_files(docs, path, 2, out), out)
+
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a 5:2:1 mix of all sources takes from each document."""
     mixed = mix_sources(read_table(prepare_session(spark), folder, "documents"))
     return mixed.select("doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
                         "doc.source")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return main_text(read_table(prepare_session(spark), folder, "pages"))
