@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegraph.llm.html_text import main_text
+from coursegraph.llm.line_quality import fit_on_labels, judge
 from coursegraph.llm.mixing import mix_sources
 from coursegraph.llm.tables import read_table, stored
 from coursegraph.llm.token_files import read_token_files, token_folder, write_token_files
@@ -38,6 +39,13 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
                         "doc.source")
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, base rules and the line labeller's verdict for every document."""
+    docs = read_table(prepare_session(spark), folder, "documents").select("doc_id", "text")
+    judged = judge(docs, fit_on_labels(docs, read_table(spark, folder, "labels")))
+    return judged.select("doc.doc_id", *judged.columns[1:])
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     return main_text(read_table(prepare_session(spark), folder, "pages"))
