@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coursegraph.llm.html_text import main_text
 from coursegraph.llm.line_quality import fit_on_labels, judge
 from coursegraph.llm.mixing import mix_sources
+from coursegraph.llm.near_duplicates import near_duplicates
 from coursegraph.llm.tables import read_table, stored
 from coursegraph.llm.token_files import read_token_files, token_folder, write_token_files
 from coursegraph.llm.top_products import quantized, top_products
@@ -39,6 +40,11 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
                         "doc.source")
 
 
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least three quarters of their five-word shingles."""
+    return near_duplicates(read_table(prepare_session(spark), folder, "documents"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, base rules and the line labeller's verdict for every document."""
     docs = read_table(prepare_session(spark), folder, "documents").select("doc_id", "text")
