@@ -11,6 +11,7 @@ from coursegraph.llm.html_text import main_text
 from coursegraph.llm.line_quality import fit_on_labels, judge
 from coursegraph.llm.mixing import mix_sources
 from coursegraph.llm.near_duplicates import near_duplicates
+from coursegraph.llm.repeated_text import remove_repeats
 from coursegraph.llm.tables import read_table, stored
 from coursegraph.llm.token_files import read_token_files, token_folder, write_token_files
 from coursegraph.llm.top_products import quantized, top_products
@@ -52,6 +53,12 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc.doc_id", *judged.columns[1:])
 
 
+def unique_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur elsewhere too."""
+    left = remove_repeats(read_table(prepare_session(spark), folder, "documents").select("doc_id", "text"))
+    return left.select("doc.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     return main_text(read_table(prepare_session(spark), folder, "pages"))
