@@ -1,16 +1,17 @@
 """Token-id files: every document's ids in one array, with Elias-Fano boundaries.
 
 A file holds, one after another: the magic bytes, the number of documents, of
-documents with a null id and of token ids, and the length of the boundary
-section (little-endian 64-bit each); the document ids (64-bit, ascending,
-null ones last); the end of each document in the id array (Elias-Fano); the
-token ids (32-bit). Files follow each other in document order, so a file's
+documents with a null id and of token ids, the length of the boundary section
+and the bytes of a token id (little-endian 64-bit each); the document ids
+(64-bit, ascending, null ones last); the end of each document in the id array
+(Elias-Fano); the token ids, in 2 bytes each if the vocabulary allows, else 4. Files follow each other in document order, so a file's
 first position in the whole array is the number of ids in the files before it.
 """
 
 from __future__ import annotations
 
 import os
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -27,7 +28,9 @@ from coursegraph.session import fresh_dir
 
 MAGIC = b"TOKENS1\n"
 IDS_PER_FILE = 8_000_000  # a task starts another file beyond this, which bounds what it holds
-KNOWN_WORDS = 200_000  # encoded words a task remembers; only a matter of speed
+KNOWN_WORDS = 600_000  # encoded words a task remembers; only a matter of speed
+TEXTS_AT_ONCE = 16
+MARKS = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "'").encode()  # 's and its like are pieces
 
 
 def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
@@ -40,32 +43,56 @@ def open_folder(uri: str) -> tuple[pafs.FileSystem, str]:
 
 
 class WordEncoder:
-    """Token ids of texts, word by word.
+    """Token ids of texts, word by word, for vocabularies of lower-case words.
 
-    The tokenizer drops white space and never joins characters across it, so a
-    text's ids are those of its words in a row, and repeated words are encoded once.
+    Such a tokenizer lower-cases, drops white space and joins neither characters
+    across it nor letters with the punctuation after them. So a text's ids are
+    those of its parts in a row, and a part that comes back is encoded once.
     """
 
     def __init__(self, tokenizer_path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.width = 2 if self.tokenizer.get_vocab_size() <= 65536 else 4
         self.known: dict[bytes, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian 32-bit integers."""
-        words = text.encode("utf-8", "replace").split()
+    def pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
+
+    def _learn(self, parts: set[bytes]) -> None:
+        # The model alone encodes plain letters: the steps before it leave them as they are.
+        pieces, pack, known = self.tokenizer.model.tokenize, self.pack, self.known
+        others = []
+        for part in parts:
+            if part.isalpha():  # of bytes, only ASCII letters are
+                known[part] = pack([t.id for t in pieces(part.decode())])
+            else:
+                others.append(part)
+        for i in range(0, len(others), 10_000):
+            some = others[i:i + 10_000]
+            encoded = self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)
+            known.update([(p, pack(e.ids)) for p, e in zip(some, encoded, strict=True)])
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of UTF-8 texts as little-endian integers of ``width`` bytes."""
         known = self.known
-        new = [w for w in set(words) if w not in known]
-        if new:
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            for i in range(0, len(new), 10_000):
-                part = new[i:i + 10_000]
-                encoded = self.tokenizer.encode_batch_fast([w.decode("utf-8") for w in part], add_special_tokens=False)
-                known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded, strict=True))
-        return b"".join([known[w] for w in words])
+        split = [text.lower().split() for text in texts]
+        if len(known) > KNOWN_WORDS:
+            known.clear()
+        parts, stems = set(), {}
+        for word in set().union(*split):
+            if word not in known:
+                stem = word.rstrip(MARKS)
+                if stem != word and (stem.isalpha() or stem.decode().isalpha()):
+                    stems[word] = stem
+                    parts.update((stem, word[len(stem):]))
+                else:
+                    parts.add(word)
+        self._learn({p for p in parts if p not in known})
+        for word, stem in stems.items():
+            known[word] = known[stem] + known[word[len(stem):]]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str, id_col: str = "doc_id",
@@ -78,11 +105,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
     retried task writes new files, and only those of the attempt that
     succeeded are in the list.
     """
-    columns = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    columns = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
     order = F.col("id").asc_nulls_last()
     n_parts = max(docs.sparkSession.sparkContext.defaultParallelism, columns.rdd.getNumPartitions())
     ordered = columns.repartitionByRange(n_parts, order).sortWithinPartitions(order)
-    end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         from pyspark import TaskContext
@@ -92,6 +118,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
         fs, base = open_folder(folder)
         fs.create_dir(base, recursive=True)
         encoder = WordEncoder(tokenizer_path)
+        width, end = encoder.width, encoder.pack([end_id])
         ids, ends, chunks, total, n_files = [], [], [], 0, 0
 
         def flush() -> dict:
@@ -100,7 +127,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
             real = [i for i in ids if i is not None]
             bounds = EliasFano.encode(np.array(ends))
             with fs.open_output_stream(path) as out:
-                out.write(MAGIC + np.array([len(ids), len(ids) - len(real), total, len(bounds)], "<u8").tobytes())
+                out.write(MAGIC + np.array([len(ids), len(ids) - len(real), total, len(bounds), width], "<u8").tobytes())
                 out.write(np.array(real + [0] * (len(ids) - len(real)), "<i8").tobytes())
                 out.write(bounds)
                 for chunk in chunks:
@@ -110,14 +137,16 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
             return row
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                tokens = encoder.encode(text.as_py() or "") + end
-                total += len(tokens) // 4
-                ids.append(doc_id)
-                ends.append(total)
-                chunks.append(tokens)
-                if total >= IDS_PER_FILE:
-                    yield flush()
+            for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                some = batch.slice(first, TEXTS_AT_ONCE)
+                encoded = encoder.encode([text or b"" for text in some.column(1).to_pylist()])
+                for doc_id, tokens in zip(some.column(0).to_pylist(), encoded, strict=True):
+                    total += len(tokens) // width + 1
+                    ids.append(doc_id)
+                    ends.append(total)
+                    chunks += (tokens, end)
+                    if total >= IDS_PER_FILE:
+                        yield flush()
         if ids:
             yield flush()
 
@@ -131,21 +160,21 @@ class TokenFile:
 
     def __init__(self, folder: str, path: str):
         self.source = open_folder(folder)[0].open_input_file(path)
-        head = self.source.read_at(40, 0)
+        head = self.source.read_at(48, 0)
         if head[:8] != MAGIC:
             raise ValueError(f"{path} is not a token file")
-        self.n_docs, n_null, self.n_ids, n_bounds = (int(x) for x in np.frombuffer(head, "<u8", 4, 8))
-        ids = np.frombuffer(self.source.read_at(8 * self.n_docs, 40), "<i8").tolist()
+        self.n_docs, n_null, self.n_ids, n_bounds, self.width = (int(x) for x in np.frombuffer(head, "<u8", 5, 8))
+        ids = np.frombuffer(self.source.read_at(8 * self.n_docs, 48), "<i8").tolist()
         self.doc_ids = ids[:self.n_docs - n_null] + [None] * n_null
-        self.bounds = EliasFano(self.source.read_at(n_bounds, 40 + 8 * self.n_docs))
-        self.ids_at = 40 + 8 * self.n_docs + n_bounds
+        self.bounds = EliasFano(self.source.read_at(n_bounds, 48 + 8 * self.n_docs))
+        self.ids_at = 48 + 8 * self.n_docs + n_bounds
 
-    def read(self, first: int, last: int) -> tuple[np.ndarray, memoryview]:
-        """Boundaries (one more than documents) and id bytes of the documents first to last - 1."""
+    def read(self, first: int, last: int) -> tuple[np.ndarray, np.ndarray]:
+        """Boundaries (one more than documents) and token ids of the documents first to last - 1."""
         ends = self.bounds.select(max(first - 1, 0), last)
         edges = ends if first else np.concatenate([[0], ends])
-        data = self.source.read_at(4 * int(edges[-1] - edges[0]), self.ids_at + 4 * int(edges[0]))
-        return edges, memoryview(data)
+        data = self.source.read_at(self.width * int(edges[-1] - edges[0]), self.ids_at + self.width * int(edges[0]))
+        return edges, np.frombuffer(data, f"<u{self.width}")
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
@@ -156,8 +185,8 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                 held = TokenFile(folder, path)
                 for first in range(0, held.n_docs, 1024):
                     last = min(first + 1024, held.n_docs)
-                    edges, data = held.read(first, last)
-                    at = (4 * (edges - edges[0])).tolist()
+                    edges, ids = held.read(first, last)
+                    at, data = (4 * (edges - edges[0])).tolist(), memoryview(ids.astype("<u4").tobytes())
                     yield {"doc_id": held.doc_ids[first:last], "start": start + edges[:-1], "n_tokens": np.diff(edges),
                            "ids_crc32": [zlib.crc32(data[a:b]) for a, b in zip(at, at[1:], strict=False)]}
 
