@@ -11,8 +11,10 @@ from coursegraph.llm.html_text import main_text
 from coursegraph.llm.line_quality import fit_on_labels, judge
 from coursegraph.llm.mixing import mix_sources
 from coursegraph.llm.near_duplicates import near_duplicates
+from coursegraph.llm.pieces import Vocabulary, decode, encode
 from coursegraph.llm.repeated_text import remove_repeats
 from coursegraph.llm.tables import read_table, stored
+from coursegraph.llm.text_scores import score_texts
 from coursegraph.llm.token_files import read_token_files, token_folder, write_token_files
 from coursegraph.llm.top_products import quantized, top_products
 from coursegraph.session import prepare_session
@@ -20,6 +22,13 @@ from coursegraph.session import prepare_session
 QUERY_EVERY = 50  # vectors whose id is divisible by this are the queries
 
 
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    docs = read_table(prepare_session(spark), folder, "documents").select("doc_id", "text")
+    scored = score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+    return scored.select("doc.doc_id", *scored.columns[1:])
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others, components in 1/256 steps."""
     vectors = stored(quantized(read_table(prepare_session(spark), folder, "embeddings"), "vec_id", "embedding", 256), "vectors")
@@ -41,6 +50,19 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
                         "doc.source")
 
 
+def encode_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text."""
+    vocabulary = Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    decoded = decode(encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    same = F.col("decoded") == F.coalesce("doc.text", F.lit(""))
+    return decoded.select("doc.doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("round_trip"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document in the folder."""
+    return encode_pieces(read_table(prepare_session(spark), folder, "documents"))
+
+
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return near_duplicates(read_table(prepare_session(spark), folder, "documents"))

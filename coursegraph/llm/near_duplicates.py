@@ -7,9 +7,9 @@ document is compared with the neighbours around it that share at least
 MIN_DEPTH values. In crowded regions the nearest neighbours are those that share
 more values, so the depth adapts to how many documents are alike.
 
-Equal sets are one class from the start. A first pass over few trees joins most
-near copies; the second pass over all trees looks only at neighbours that are
-not joined yet, so large groups of copies never give all their pairs. Every
+Equal sets are one class from the start. A first pass over few trees and a
+second over all join near copies with their next neighbours; the last pass
+compares whole neighbourhoods, but only documents that are not joined yet, so large groups of copies never give all their pairs. Every
 link is confirmed on the full sets.
 """
 
@@ -32,10 +32,10 @@ TREES = 24
 DEPTH = 6  # values in a tree's key
 MIN_DEPTH = 2  # values that neighbours must share
 WINDOW = 24  # neighbours on either side that a document is compared with, per tree
-FIRST_TREES = 2  # trees of the first pass, which compares direct neighbours only
-# Of VALUES one-bit values, pairs of similarity s agree in (1 + s) / 2 on average, with a deviation of
-# sqrt((1 - s * s) / 4 / VALUES). Pairs further than this many deviations below are not confirmed.
-DEVIATIONS = 5.5
+FIRST_TREES = 8  # trees of the first pass, which compares direct neighbours only
+# Rows carry four bits of every MinHash value. Of these, pairs of similarity s agree in s + (1 - s) / 16 on average;
+# pairs that agree in fewer by this many standard deviations are not confirmed.
+DEVIATIONS = 4.5
 
 
 def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +92,8 @@ def _tree_rows(trees: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[dict
             if not batch.num_rows:
                 continue
             values = np.frombuffer(b"".join(batch.column(3).to_pylist()), ">u4").reshape(-1, VALUES)
-            bits = np.packbits((mix(values.astype(np.uint64)) & np.uint64(1)).astype(np.uint8), axis=1)
-            bits = [row.tobytes() for row in bits]
+            bits = (mix(values.astype(np.uint64)) & np.uint64(15)).astype(np.uint8)
+            bits = [row.tobytes() for row in bits[:, ::2] << 4 | bits[:, 1::2]]
             for tree in range(trees):
                 columns = (tree * VALUES // TREES + np.arange(DEPTH)) % VALUES
                 keys = [bytes([tree]) + row.tobytes() for row in values[:, columns]]
@@ -103,10 +103,10 @@ def _tree_rows(trees: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[dict
 
 def _neighbours(window: int, threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]:
     """Likely pairs among rows at most ``window`` apart in the sorted order that are not joined yet."""
-    ones = np.array([bin(i).count("1") for i in range(256)], np.uint8)
+    differing = np.array([(i > 15) + (i % 16 > 0) for i in range(256)], np.uint8)  # of the two values in a byte
     prefix = 1 + 4 * MIN_DEPTH
-    agreement = (1 + threshold) / 2 - DEVIATIONS * np.sqrt((1 - threshold**2) / 4 / VALUES)
-    most_different = int(VALUES * (1 - agreement))
+    agreement = threshold + (1 - threshold) / 16
+    most_different = int(VALUES * (1 - agreement + DEVIATIONS * np.sqrt(agreement * (1 - agreement) / VALUES)))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         kept = None  # the last rows before this batch, whose neighbours are still to come
@@ -114,7 +114,7 @@ def _neighbours(window: int, threshold: float) -> Callable[[Iterator[pa.RecordBa
             if not batch.num_rows:
                 continue
             keys = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(-1, 1 + 4 * DEPTH)[:, :prefix]
-            bits = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, VALUES // 8)
+            bits = np.frombuffer(b"".join(batch.column(4).to_pylist()), np.uint8).reshape(-1, VALUES // 2)
             rows = [keys, *(batch.column(i).to_numpy() for i in (1, 2, 3)), bits]
             old = 0
             if kept is not None:
@@ -127,7 +127,7 @@ def _neighbours(window: int, threshold: float) -> Callable[[Iterator[pa.RecordBa
                 left = np.arange(max(0, old - step), len(runs) - step)
                 left = left[(runs[left] == runs[left + step]) & (roots[left] != roots[left + step])]
                 small, large = np.sort([sizes[left], sizes[left + step]], axis=0)
-                different = ones[bits[left] ^ bits[left + step]].sum(axis=1)
+                different = differing[bits[left] ^ bits[left + step]].sum(axis=1)
                 left = left[(different <= most_different) & (small >= threshold * large)]
                 found.append(np.stack([left, left + step]))
             if found:
@@ -188,7 +188,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
         F.min("id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature"))
     classes = stored(classes.withColumn("class", F.monotonically_increasing_id()).withColumn("root", F.col("class")), "classes")
     searched = classes.where("id is not null")
-    for trees, window in ((FIRST_TREES, 1), (TREES, WINDOW)):
+    for trees, window in ((FIRST_TREES, 1), (TREES, 2), (TREES, WINDOW)):
         joined = components(_links(texts, searched, trees, window, percent)).select(F.col("id").alias("root"), F.col("root").alias("new"))
         searched = stored(searched.join(joined, "root", "left").withColumn("root", F.coalesce("new", "root")).drop("new"), "classes")
 

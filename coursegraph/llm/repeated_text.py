@@ -134,14 +134,10 @@ def _texts(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]:
 def _marks(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]:
     """Index the texts that arrive sorted by key, as many keys at a time as fit, and list the repeated windows of each."""
     def marked(group: list[tuple]) -> dict:
-        # A text with copies elsewhere goes in twice, so that the index sees it repeated.
-        texts = [np.frombuffer(text, np.uint8) for _, _, copies, text in group for _ in range(min(copies, 2))]
-        found = iter(RunIndex(texts).repeated(length))
+        found = RunIndex([np.frombuffer(text, np.uint8) for _, _, _, text in group]).repeated(length)
         out = {"key": [], "whole": [], "runs": []}
-        for key, whole, copies, _ in group:
-            repeated = next(found)
-            if copies > 1:
-                next(found)
+        for (key, whole, copies, _), repeated in zip(group, found, strict=True):
+            repeated |= copies > 1  # the index holds equal texts once
             edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated.view(np.int8), [0]])))
             if len(edges):
                 out["key"].append(key)
@@ -159,11 +155,11 @@ def _marks(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]:
                         yield marked(group)
                         group, size, key_from = [], 0, 0
                 group.append(piece)
-                size += (len(piece[3]) + 1) * min(piece[2], 2)
+                size += len(piece[3]) + 1
                 if size > 2 * INDEX_BYTES - 1 and key_from:  # the last key does not fit with those before it
                     yield marked(group[:key_from])
                     group = group[key_from:]
-                    size, key_from = sum((len(p[3]) + 1) * min(p[2], 2) for p in group), 0
+                    size, key_from = sum(len(p[3]) + 1 for p in group), 0
         if group:
             yield marked(group)
     return work
@@ -198,7 +194,7 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
         pieces = stored(pieces.join(shared, "key"), "pieces")
         kinds = pieces.groupBy("key", "whole").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "start", "count")).alias("at"))
         kinds = stored(kinds.select("key", "whole", "copies", "at.*"), "kinds")
-        crowded = kinds.groupBy("key").agg(F.sum((F.col("count") + length) * F.least("copies", F.lit(2))).alias("bytes"))
+        crowded = kinds.groupBy("key").agg(F.sum(F.col("count") + length).alias("bytes"))
         crowded = stored(crowded.where(F.col("bytes") > INDEX_BYTES).select("key"), "crowded")
 
         fitting = kinds.join(crowded, "key", "left_anti")
