@@ -15,6 +15,7 @@ from coursegraph.llm.pieces import Vocabulary, decode, encode
 from coursegraph.llm.repeated_text import remove_repeats
 from coursegraph.llm.tables import read_table, stored
 from coursegraph.llm.text_scores import score_texts
+from coursegraph.llm.token_counts import PieceCounter, count_tokens, read_ranks
 from coursegraph.llm.token_files import read_token_files, token_folder, write_token_files
 from coursegraph.llm.top_products import quantized, top_products
 from coursegraph.session import prepare_session
@@ -63,6 +64,13 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return encode_pieces(read_table(prepare_session(spark), folder, "documents"))
 
 
+def token_counts(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number of greedy word pieces in every document."""
+    docs = read_table(prepare_session(spark), folder, "documents").select("doc_id", "text")
+    pieces = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return count_tokens(docs, PieceCounter(pieces)).select("doc.doc_id", "n_words", "n_tokens")
+
+
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least three quarters of their five-word shingles."""
     return near_duplicates(read_table(prepare_session(spark), folder, "documents"))

@@ -165,14 +165,20 @@ def _marks(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]:
     return work
 
 
-def _without(text: bytes, runs: list[int] | None, length: int) -> tuple[int, int, int, bytes]:
+def _without(text: bytes, runs: list[int] | None, length: int, whole_characters: bool) -> tuple[int, int, int, bytes]:
     """Bytes, removed bytes, removed runs and what is left of one text."""
     kept, at, spans = [], 0, 0
     for first, last in sorted(zip(runs[::2], runs[1::2], strict=True)) if runs else ():
+        end = last + length - 1
+        if whole_characters:
+            while first and text[first] & 0xC0 == 0x80:
+                first -= 1
+            while end < len(text) and text[end] & 0xC0 == 0x80:
+                end += 1
         if first > at or not spans:
             kept.append(text[at:first])
             spans += 1
-        at = max(at, last + length - 1)
+        at = max(at, end)
     left = b"".join([*kept, text[at:]])
     return len(text), len(text) - len(left), spans, left
 
@@ -211,11 +217,13 @@ def repeated_runs(texts: DataFrame, length: int) -> DataFrame:
     return found.groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", text_col: str = "text",
+                   whole_characters: bool = False) -> DataFrame:
     """Every text without the bytes of any ``length``-byte string that also starts elsewhere, in it or another text.
 
     Returns ``doc`` (the input row), ``n_bytes``, ``n_removed``, ``n_spans`` (runs of removed
-    bytes) and ``kept_text`` (binary: a cut may fall inside a character).
+    bytes) and ``kept_text`` (binary: a cut may fall inside a character, unless
+    ``whole_characters`` removes such characters too).
     Repeats are judged on the input, so no copy of a passage stays. Null texts
     are empty, texts shorter than ``length`` stay whole, and rows that come
     twice are copies of each other.
@@ -234,7 +242,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id", t
             for first in range(0, batch.num_rows, 500):
                 some = batch.slice(first, 500)
                 texts = some.column(0).flatten()[place].cast(pa.binary()).to_pylist()
-                made = [_without(t or b"", r, length) for t, r in zip(texts, some.column(1).to_pylist(), strict=True)]
+                made = [_without(t or b"", r, length, whole_characters) for t, r in zip(texts, some.column(1).to_pylist(), strict=True)]
                 made = [pa.array(c, t) for c, t in zip(zip(*made, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True)]
                 yield pa.RecordBatch.from_arrays([some.column(0), *made], names=schema.names)
 
