@@ -51,17 +51,21 @@ class Codes:
             side[right] = True
             odds[node - n] = np.log((b + 0.5) / (a + 0.5))
             heapq.heappush(heap, (a + b, node))
-        paths = []
-        for symbol in range(n):
-            path, at = [], symbol
-            while at != 2 * n - 2:
-                path.append((parent[at] - n + first_node, side[at]))
-                at = parent[at]
-            paths.append(path[::-1])
-        self.length = np.array([len(p) for p in paths], np.int32)
+        # All symbols climb to the root together: once to measure their paths, once to note them, last decision first.
+        self.length = np.zeros(n, np.int32)
+        at = np.arange(n)
+        while (below := at != 2 * n - 2).any():
+            self.length += below
+            at = np.where(below, parent[at], at)
         self.first = (np.cumsum(self.length) - self.length).astype(np.int32)
-        self.nodes = np.array([node for p in paths for node, _ in p], np.uint32)
-        self.bits = np.array([bit for p in paths for _, bit in p], bool)
+        self.nodes, self.bits = np.zeros(int(self.length.sum()), np.uint32), np.zeros(int(self.length.sum()), bool)
+        at, place = np.arange(n), self.first + self.length
+        while len(at):
+            place = place - 1
+            self.nodes[place], self.bits[place] = parent[at] - n + first_node, side[at]
+            at = parent[at]
+            below = at != 2 * n - 2
+            at, place = at[below], place[below]
         self.odds = odds[self.nodes - np.uint32(first_node)]
 
 
