@@ -22,12 +22,16 @@ def exports(spark: SparkSession, root: str) -> Exports:
     return Exports(spark, root)
 
 
+def _stored(spark: SparkSession, name: str, df: DataFrame, partition_by: str | None = TENANT) -> DataFrame:
+    return sinks.write_table(df, fresh_dir(spark, name), partition_by)
+
+
 # --- conformed models ---------------------------------------------------------------------------
 
 
 def user_user_details(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
-    """Conformed users with a registration-recency score."""
-    return models.user_user_details(exports(spark, root).get("core_user"), as_of)
+    """Conformed users with a registration-recency score, stored as a table partitioned by tenant."""
+    return _stored(spark, "user_user_details", models.user_user_details(exports(spark, root).get("core_user"), as_of))
 
 
 def user_user_details_legacy(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
@@ -36,23 +40,23 @@ def user_user_details_legacy(spark: SparkSession, root: str, as_of=EXPORT_CLOCK)
 
 
 def user_user_language(spark: SparkSession, root: str) -> DataFrame:
-    """Conformed interface languages of users."""
-    return models.user_user_language(exports(spark, root).get("core_setting_user"))
+    """Conformed interface languages of users, stored as a table partitioned by tenant."""
+    return _stored(spark, "user_user_language", models.user_user_language(exports(spark, root).get("core_setting_user")))
 
 
 def course_content_details(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
-    """Conformed course catalogue."""
-    return models.course_content_details(exports(spark, root).get("learning_course"), as_of)
+    """Conformed course catalogue, stored as a table partitioned by tenant."""
+    return _stored(spark, "course_content_details", models.course_content_details(exports(spark, root).get("learning_course"), as_of))
 
 
 def asset_content_details(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
-    """Conformed typed assets."""
-    return models.asset_content_details(exports(spark, root).get("app7020_content"), as_of)
+    """Conformed typed assets, stored as a table partitioned by tenant."""
+    return _stored(spark, "asset_content_details", models.asset_content_details(exports(spark, root).get("app7020_content"), as_of))
 
 
 def course_content_history(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
-    """Enrolments of repeat learners, counted within each tenant."""
-    return models.course_content_history(exports(spark, root).get("learning_courseuser"), as_of, "tenant")
+    """Enrolments of repeat learners, counted within each tenant, defined as a view."""
+    return sinks.define_view(models.course_content_history(exports(spark, root).get("learning_courseuser"), as_of, "tenant"), "course_content_history")
 
 
 def course_content_history_global(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
@@ -61,8 +65,8 @@ def course_content_history_global(spark: SparkSession, root: str, as_of=EXPORT_C
 
 
 def asset_content_history(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
-    """Asset views of repeat viewers, counted within each tenant."""
-    return models.asset_content_history(exports(spark, root).get("app7020_content_history"), as_of, "tenant")
+    """Asset views of repeat viewers, counted within each tenant, defined as a view."""
+    return sinks.define_view(models.asset_content_history(exports(spark, root).get("app7020_content_history"), as_of, "tenant"), "asset_content_history")
 
 
 def asset_content_history_global(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
@@ -71,13 +75,13 @@ def asset_content_history_global(spark: SparkSession, root: str, as_of=EXPORT_CL
 
 
 def course_rating(spark: SparkSession, root: str) -> DataFrame:
-    """Conformed course ratings."""
-    return models.course_rating(exports(spark, root).get("learning_course_rating_vote"))
+    """Conformed course ratings, defined as a view."""
+    return sinks.define_view(models.course_rating(exports(spark, root).get("learning_course_rating_vote")), "course_rating")
 
 
 def asset_rating(spark: SparkSession, root: str) -> DataFrame:
-    """Conformed asset ratings."""
-    return models.asset_rating(exports(spark, root).get("app7020_content_rating"))
+    """Conformed asset ratings, defined as a view."""
+    return sinks.define_view(models.asset_rating(exports(spark, root).get("app7020_content_rating")), "asset_rating")
 
 
 # --- reports over models and exports --------------------------------------------------------------
@@ -262,8 +266,8 @@ def graph_edges(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame
 
 
 def graph_rejects(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
-    """Model rows that became no node or edge, with the reason."""
-    return knowledge_graph(spark, root, as_of).rejects
+    """Model rows that became no node or edge, with the reason, stored as a table."""
+    return _stored(spark, "rejects", knowledge_graph(spark, root, as_of).rejects, partition_by=None)
 
 
 # --- data checks ------------------------------------------------------------------------------------
@@ -391,22 +395,11 @@ def build_conformed_models(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, o
     return counts
 
 
-def _built_models(spark: SparkSession, src, as_of, out_dir: str) -> dict[str, DataFrame]:
-    """Run the model build, register every model by name, and read them back by name.
-
-    Reading back stops before anything else runs if a model is missing.
-    """
-    stored, _ = materialize.build_conformed_models(src, f"{out_dir}/conformed", as_of)
-    for name in models.DETAIL_MODELS:
-        stored[name].createOrReplaceTempView(name)
-    return sinks.scan_models(spark, list(models.MODEL_NAMES))
-
-
 def load_knowledge_graph(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, out_dir: str | None = None) -> DataFrame:
     """Build the models, then write node, edge and reject tables; incoming, written and rejected rows per target."""
     src = exports(spark, root)
     out_dir = out_dir or fresh_dir(spark, "graph")
-    _, report = materialize.load_knowledge_graph(_built_models(spark, src, as_of, out_dir), src.tenants(), out_dir)
+    _, report = materialize.load_knowledge_graph(models.build_models(src, as_of), src.tenants(), out_dir)
     return report
 
 
@@ -423,7 +416,7 @@ def export_graph_batches(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, out
     """
     src = exports(spark, root)
     out_dir = out_dir or fresh_dir(spark, "export")
-    tables, _ = materialize.load_knowledge_graph(_built_models(spark, src, as_of, out_dir), src.tenants(), f"{out_dir}/graph")
+    tables, _ = materialize.load_knowledge_graph(models.build_models(src, as_of), src.tenants(), f"{out_dir}/graph")
     writer = writer or sinks.JsonLinesWriter(f"{out_dir}/batches")
     return materialize.export_graph(tables, writer, f"{out_dir}/stats", batch_rows)
 

@@ -29,12 +29,14 @@ def merge_nodes(existing: DataFrame, incoming: DataFrame, key: Sequence[str] = (
         return kept.unionByName(winners)
     if match == "all":
         # One row per distinct property set (grouping treats NULLs as equal); its id is the
-        # node's own id up to '#', then a hash of all its properties.
+        # node's own id without an earlier version mark, then a hash of all its properties.
         props = [c for c in incoming.columns if c not in key]
         both = existing.unionByName(incoming.select(*existing.columns))
-        base = F.split_part(F.col(key[0]), F.lit("#"), F.lit(1))
+        base = F.regexp_replace(F.col(key[0]), "#[0-9a-f]{16}$", "")
         grouped = both.groupBy(*props).agg(F.min(base).alias("_base"))
-        version = F.lower(F.hex(F.xxhash64(*[F.col(c) for c in props])))
+        # The hash skips NULLs, so it also gets to know where they are.
+        hashed = F.xxhash64(*[x for c in props for x in (F.col(c).isNull(), F.col(c))])
+        version = F.lpad(F.lower(F.hex(hashed)), 16, "0")
         return grouped.select(F.concat(F.col("_base"), F.lit("#"), version).alias(key[0]), *props).select(*incoming.columns)
     raise ValueError(f"match must be 'key' or 'all', not {match!r}")
 

@@ -86,18 +86,17 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 
 # Joined rows one task should produce at most for a single key before the key is split.
 ROWS_PER_SPLIT = 2_000_000
-MAX_SPLITS = 64
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], split_by: str,
-                rows_per_split: int = ROWS_PER_SPLIT, max_splits: int = MAX_SPLITS) -> DataFrame:
+                rows_per_split: int = ROWS_PER_SPLIT) -> DataFrame:
     """Inner equi-join that splits keys whose output would be large over several tasks.
 
     A key's output is (left rows) x (right rows). Adaptive skew handling only
     splits partitions that are large in bytes, so a key with few input rows
     but a large product (a popular item joined to its many co-items) would
     otherwise be produced by one task. Here each key gets
-    ``ceil(product / rows_per_split)`` salts (at most ``max_splits``): the left
+    ``ceil(product / rows_per_split)`` salts: the left
     row goes to the salt given by a hash of ``split_by``, and the right rows
     are copied to every salt of their key, so each output row is made exactly
     once. Keys with a small product keep one salt and join as usual.
@@ -107,7 +106,7 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], split_by
     rc = right.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rc"))
     splits = lc.join(rc, keys).select(
         *keys,
-        F.least(F.lit(max_splits), F.greatest(F.lit(1), F.ceil(F.col("_lc") * F.col("_rc") / F.lit(rows_per_split))))
+        F.greatest(F.lit(1), F.ceil(F.col("_lc") * F.col("_rc") / F.lit(rows_per_split)))
         .cast("int").alias("_n"),
     )
     salted_left = left.join(splits, keys).withColumn("_salt", F.pmod(F.xxhash64(F.col(split_by)), F.col("_n")).cast("int"))

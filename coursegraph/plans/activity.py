@@ -320,14 +320,14 @@ DAILY_VIEWS_SQL = _SQL["DAILY_VIEWS_SQL"]
 # --- approximate dashboards -------------------------------------------------------------------------
 
 
-def approx_distinct_viewers(views: DataFrame, relative_error: float = 0.02) -> DataFrame:
-    """Estimated distinct viewers per asset with a HyperLogLog++ sketch (exact for small counts).
+def approx_distinct_viewers(views: DataFrame, precision: int = 12) -> DataFrame:
+    """Estimated distinct viewers per asset with a HyperLogLog sketch of ``2**precision`` counters.
 
     The sketch is built per map task and merged, so the hottest asset costs
     one small sketch per task; duplicate rows never change the estimate.
     """
     return views.where(F.col("idContent").isNotNull()).groupBy(TENANT, F.col("idContent").alias("asset_id")).agg(
-        F.approx_count_distinct("idUser", rsd=relative_error).cast("long").alias("viewers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("idUser", precision)).cast("long").alias("viewers")
     )
 
 

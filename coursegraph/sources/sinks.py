@@ -35,7 +35,8 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = TENANT) ->
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path).select(*df.columns)
+    # The known schema keeps tenant names text and lets tables without rows be read.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def define_view(df: DataFrame, name: str) -> DataFrame:

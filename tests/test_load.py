@@ -46,3 +46,24 @@ def test_model_build_counts_rows_per_tenant(spark, scratch_dir):
         assert {(name, r.customer_name): r["count"] for r in per_tenant} == {k: v for k, v in got.items() if k[0] == name}
     assert spark.table("case_course_rating").count() == stored["course_rating"].count()
     assert stored["user_user_details"].where(F.col("customer_name").isNull()).count() == 0
+
+
+def test_tables_that_no_tenant_has_add_nothing(spark, scratch_dir):
+    src = Exports(spark, data("sf0.001"))
+    for kind in ("core_user", "core_setting_user", "learning_course"):
+        renamed = src.table(kind).withColumn("customer_name", F.regexp_replace("customer_name", "^c2$", "007"))
+        renamed.write.parquet(f"{scratch_dir}/{kind}.parquet")
+    src.tenants().write.parquet(f"{scratch_dir}/tenants.parquet")
+    report = {r.target: r.written for r in jobs.load_knowledge_graph(spark, scratch_dir).collect()}
+    assert report["User"] > 0 and report["Asset"] == report["IS_ENROLLED"] == 0
+    assert jobs.latest_enrolments(spark, scratch_dir).count() == 0
+    users = jobs.user_user_details(spark, scratch_dir)
+    assert users.where("customer_name = '007'").count() > 0 and users.schema["customer_name"].dataType.typeName() == "string"
+
+
+def test_estimated_viewers_are_close_for_every_asset(spark):
+    root = data("sf0.1")
+    exact = Exports(spark, root).table("app7020_content_history").groupBy("customer_name", F.col("idContent").alias("asset_id")).agg(
+        F.count_distinct("idUser").alias("exact"))
+    both = jobs.approx_distinct_viewers(spark, root).join(exact, ["customer_name", "asset_id"])
+    assert both.count() > 0 and both.where("abs(viewers - exact) > 0.1 * exact").count() == 0

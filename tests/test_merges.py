@@ -28,6 +28,12 @@ def test_merge_match_all_keeps_changed_versions(spark):
     assert rows_of(merge_nodes(once, incoming, match="all").collect()) == rows_of(rows)
 
 
+def test_versions_tell_apart_which_value_is_missing(spark):
+    rows = [("User:c#1:1", 1, 1, None, "c#1"), ("User:c#1:1", 1, None, 1, "c#1")]
+    merged = merge_nodes(spark.createDataFrame(rows[:1], SCHEMA), spark.createDataFrame(rows[1:], SCHEMA), match="all").collect()
+    assert len({r.id for r in merged}) == 2 and all(r.id.startswith("User:c#1:1#") for r in merged)
+
+
 def test_merge_edges(spark):
     schema = "src string, dst string, rel_type string, recency int"
     existing = spark.createDataFrame([("u", "a", "HAS_WATCHED", 7)], schema)

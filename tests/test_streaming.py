@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from coursegraph import jobs
-from coursegraph.plans import activity, graph
+from coursegraph.plans import activity
 from coursegraph.sources.tables import Exports
-from coursegraph.streaming import daily_views, enrolment_state, watch_edges
+from coursegraph.streaming import daily_views, enrolment_state, graph_refresh, watch_edges
 from tests.conftest import data
 from tests.helpers import rows_of
 
@@ -60,4 +61,27 @@ def test_watch_edges_appear_once_user_repeats(spark, scratch_dir):
     _arrive(src.table("app7020_content_history"), arrivals, "app7020_content_history", 4)
     final = watch_edges.maintain_watch_edges(spark, arrivals, src, out, ck, max_files_per_trigger=1)
     assert rows_of(final.collect()) == rows_of(jobs.edges_watched(spark, root).collect())
-    assert graph.EDGE_TARGETS  # edge targets stay importable for readers of the table
+    again = watch_edges.maintain_watch_edges(spark, arrivals, src, out, ck, max_files_per_trigger=1)
+    assert rows_of(again.collect()) == rows_of(final.collect())
+
+
+def test_a_stopped_refresh_loses_no_rows(spark, scratch_dir, monkeypatch):
+    src = Exports(spark, data("sf0.001"))
+    kinds = {"learning_courseuser": "last_update", "app7020_content_history": "viewed"}
+    recent = {kind: F.coalesce(F.col(time) >= 1704067200000, F.lit(True)) for kind, time in kinds.items()}
+    graph_refresh.write_snapshot(src.with_tables(**{k: src.table(k).where(~late) for k, late in recent.items()}), f"{scratch_dir}/old")
+    for kind, late in recent.items():
+        _arrive(src.table(kind).where(late), f"{scratch_dir}/in", kind, 2)
+    refresh = lambda old, new: graph_refresh.refresh_graph(spark, f"{scratch_dir}/{old}", f"{scratch_dir}/in", src, f"{scratch_dir}/{new}",
+                                                           f"{scratch_dir}/ck")
+    wanted = rows_of(jobs.graph_edges(spark, data("sf0.001")).collect())
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as stopped:  # all files have arrived, but no edges are stored
+        stopped.setattr(graph_refresh, "_edges", stop)
+        with pytest.raises(InterruptedError):
+            refresh("old", "new")
+    assert rows_of(refresh("old", "new").collect()) == wanted
+    assert rows_of(refresh("new", "new").collect()) == wanted
