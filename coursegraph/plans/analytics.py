@@ -166,7 +166,7 @@ def language_completions(user_nodes: DataFrame, speaks: DataFrame, enrolled: Dat
     ``lang_code`` is the id's suffix, so it needs no node lookup.
     """
     speaks_e = speaks.select(F.col("src").alias("near"), F.col("dst").alias("far"),
-                             F.substring(F.col("dst"), len("UserLanguage:") + 1, 1 << 20).alias("lang_code"))
+                             F.substr(F.col("dst"), F.lit(len("UserLanguage:") + 1)).alias("lang_code"))
     enrolled_e = enrolled.select(F.col("src").alias("near"), F.col("dst").alias("far"), "status", "recency")
     # The filtered enrolment hop comes first, so the language hop joins on (user, language).
     steps = [
