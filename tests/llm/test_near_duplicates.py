@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 
+from coursegraph.llm import near_duplicates as module
 from coursegraph.llm.components import components
 from coursegraph.llm.near_duplicates import near_duplicates
 
@@ -50,6 +51,23 @@ def test_matches_all_pairs(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_in_a_crowd_of_texts_just_below_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(module, "WINDOW", 3)
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=6))
+    form = [word() for _ in range(120)]
+    texts = {}
+    for i in range(0, 400, 2):  # made-up forms: any two are alike by 0.72, the two of a pair by 0.8
+        shared = [word() for _ in range(8)]
+        for k in (i, i + 1):
+            texts[k] = " ".join(form + shared + [word() for _ in range(14)])
+    sets = {i: shingles(t) for i, t in texts.items()}
+    links = [(a, b) for a, b in itertools.combinations(texts, 2) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert len(links) == 200
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == groups(texts, links)
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(1)
     links = [(i, i + 1) for i in range(400)] + [(1000, i) for i in range(1001, 1300)] + [(2000, 2000)]
