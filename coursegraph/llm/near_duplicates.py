@@ -63,28 +63,38 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.bincount(owner[new], minlength=texts.n)
 
 
+def _set_hashes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Two 64-bit hashes of every set; 0 for empty ones."""
+    full = np.flatnonzero(sizes)
+    set_hash = np.zeros((2, len(sizes)), np.uint64)
+    if len(full):
+        starts = (np.cumsum(sizes) - sizes)[full]
+        for i in range(2):
+            set_hash[i, full] = np.add.reduceat(mix(hashes + np.uint64(i + 1)), starts)
+    return set_hash.view(np.int64)
+
+
 def _signatures(texts: Texts) -> dict:
     hashes, sizes = shingle_sets(texts)
     full = np.flatnonzero(sizes)
     starts = (np.cumsum(sizes) - sizes)[full]
     values = np.zeros((len(full), VALUES), np.uint32)
-    set_hash = np.zeros((2, texts.n), np.uint64)
     if len(full):
         low = (hashes >> np.uint64(32)).astype(np.uint32)
         factors = np.random.Generator(np.random.PCG64(7)).integers(0, 2**31, (VALUES, 2)).astype(np.uint32)
         for i, (factor, shift) in enumerate(factors):
             values[:, i] = np.minimum.reduceat((low ^ shift) * (factor * np.uint32(2) + np.uint32(1)), starts)
-        set_hash[0, full] = np.add.reduceat(mix(hashes + np.uint64(1)), starts)
-        set_hash[1, full] = np.add.reduceat(mix(hashes + np.uint64(2)), starts)
     signatures = np.full(texts.n, None, object)
     signatures[full] = [row.tobytes() for row in values.astype(">u4")]
-    return {"n_shingles": sizes, "set_a": set_hash[0].view(np.int64), "set_b": set_hash[1].view(np.int64), "signature": signatures.tolist()}
+    set_a, set_b = _set_hashes(hashes, sizes)
+    return {"n_shingles": sizes, "set_a": set_a, "set_b": set_b, "signature": signatures.tolist()}
 
 
 def _sets(texts: Texts) -> dict:
     hashes, sizes = shingle_sets(texts)
     ends = np.cumsum(sizes).tolist()
-    return {"shingles": [hashes[end - size:end].tobytes() for end, size in zip(ends, sizes.tolist(), strict=True)]}
+    found_a, found_b = _set_hashes(hashes, sizes)
+    return {"found_a": found_a, "found_b": found_b, "shingles": [hashes[end - size:end].tobytes() for end, size in zip(ends, sizes.tolist(), strict=True)]}
 
 
 def _tree_rows(trees: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]:
@@ -206,8 +216,9 @@ def _links(texts: DataFrame, classes: DataFrame, trees: int, window: int, percen
 
     asked = classes.join(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class", "left_semi")
     asked = small(stored(asked.select("class", "id", "set_a", "set_b"), "asked"), 1_000_000)
-    sets = add_text_columns(texts.join(asked, "id"), "text", _sets, "shingles binary")
+    sets = add_text_columns(texts.join(asked, "id"), "text", _sets, "found_a long, found_b long, shingles binary")
     # Where an id comes back with other texts, only the text of this class counts.
+    sets = sets.where("found_a = doc.set_a and found_b = doc.set_b")
     sets = stored(sets.groupBy("doc.class").agg(F.first("shingles").alias("shingles")), "shingles")
     if whole:
         crowded = pairs.where("a = b").select(F.col("a").alias("class"), F.col("root_a").alias("root"))

@@ -68,6 +68,17 @@ def test_links_in_a_crowd_of_texts_just_below_the_threshold(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == groups(texts, links)
 
 
+def test_rows_that_repeat_an_id_with_other_texts(spark):
+    words = [f"w{i}" for i in range(100)]
+    near = " ".join(words), " ".join(words[:-2])
+    # Made-up tables in which every id comes with a second text, before and after the one that has a near copy.
+    rows = [(1, "quite another text than the rest"), (1, near[0]), (2, near[1]), (2, "and one more that is like none")]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string").coalesce(1)
+        got = {(r.doc_id, r.n_shingles): r.component_id for r in near_duplicates(docs).collect()}
+        assert got == {(1, 2): 1, (1, 96): 1, (2, 94): 1, (2, 3): 2}
+
+
 def test_components_of_chains_and_stars(spark):
     rng = random.Random(1)
     links = [(i, i + 1) for i in range(400)] + [(1000, i) for i in range(1001, 1300)] + [(2000, 2000)]
