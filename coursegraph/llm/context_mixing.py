@@ -161,12 +161,10 @@ class Model:
         learned.refined += np.bincount(bucket * 2 + bits, minlength=2 * GATES * BUCKETS).reshape(-1, 2)
 
     def read(self, texts: Texts, words: tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray],
-             new: np.ndarray | None = None, learn: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """Learn from a group of texts, or return two natural log probabilities of each.
+             learn: bool = False) -> np.ndarray:
+        """Learn from a group of texts, or return the natural log probability of each.
 
-        ``words``: start, end, text and lower-case hash of every word; ``new``
-        marks words that are to be told apart from known ones but not from each
-        other. The second result is what spelling these out takes besides.
+        ``words``: start, end, text and lower-case hash of every word.
         """
         starts, ends, owner, hashes = words
         # Tokens: the words of each text and then its end mark.
@@ -186,8 +184,8 @@ class Model:
         known = self.vocabulary[at] == hashes if n else np.zeros(len(hashes), bool)
         symbols[place] = np.where(known, at, n)
         contexts = [_short(before[0]), _short(mix(before[0]) + before[1])]
-        scores = np.zeros((2, texts.n))
-        self._blocks(self.words, 0, symbols, contexts, text, scores[0], learn)
+        scores = np.zeros(texts.n)
+        self._blocks(self.words, 0, symbols, contexts, text, scores, learn)
 
         spelled = np.flatnonzero(~known)
         size = ends[spelled] - starts[spelled] + 1
@@ -205,10 +203,8 @@ class Model:
             context = context * np.uint64(259) + previous.astype(np.uint64)
             if size_before in LETTERS:
                 contexts.append(_short(context))
-        # New words count in the second row.
-        text = np.repeat(owner[spelled] + (0 if new is None else new[spelled] * texts.n), size)
-        self._blocks(self.letters, 1, letters, contexts, text, scores.reshape(-1), learn)
-        return scores[0], scores[1]
+        self._blocks(self.letters, 1, letters, contexts, np.repeat(owner[spelled], size), scores, learn)
+        return scores
 
     def _blocks(self, codes: Codes, kind: int, symbols: np.ndarray, contexts: list, text: np.ndarray, scores: np.ndarray, learn: bool) -> None:
         for start in range(0, len(symbols), BLOCK_TOKENS):

@@ -91,9 +91,9 @@ def score_texts(docs: DataFrame, held_out: F.Column, text_col: str = "text") ->
     Returns ``doc`` (the input row), ``held_out``, ``n_tokens`` (words and one
     end), ``n_known`` (tokens of the training texts), ``train_tokens``,
     ``base_score`` (word frequencies with one added to each count), ``score``
-    (the mixing model) and ``bits_per_byte``. For both scores, all words that the
-    training texts lack are one outcome, so that they can be compared;
-    ``bits_per_byte`` is for the whole text, with these words spelled out. Letters A-Z count as
+    (the mixing model) and ``bits_per_byte`` (the same per byte of text). ``score``
+    is for the whole text, with rare and new words spelled out; for ``base_score``,
+    all words that the training texts lack are one outcome. Letters A-Z count as
     lower case. Null texts are empty: they have only their end. A null
     ``held_out`` counts as false, and repeated rows all count. Words are told
     apart by a 64-bit hash.
@@ -135,12 +135,10 @@ def score_texts(docs: DataFrame, held_out: F.Column, text_col: str = "text") ->
         owner, seen = groups[2], counted(groups[3].view(np.int64))
         n_tokens = np.bincount(owner, minlength=texts.n) + 1
         base = np.bincount(owner, np.log10(seen + 1), texts.n) + np.log10(n_texts + 1) - n_tokens * choices
-        # If rarer known words are still to be joined, none can be called new here.
-        scores, spelling = model.read(texts, groups, seen == 0 if distinct <= FREQUENT else None)
-        scores, full = scores / np.log(10), (scores + spelling) / np.log(10)
+        scores = model.read(texts, groups) / np.log(10)
         return {"n_tokens": n_tokens, "n_known": np.bincount(owner, seen > 0, texts.n).astype(np.int64) + (n_texts > 0),
                 "train_tokens": np.full(texts.n, train_tokens), "base_score": base, "score": scores,
-                "bits_per_byte": -full * np.log2(10) / np.maximum(np.diff(texts.offsets), 1)}
+                "bits_per_byte": -scores * np.log2(10) / np.maximum(np.diff(texts.offsets), 1)}
 
     scored = add_text_columns(docs.withColumn("held_out of the text", F.coalesce(held_out, F.lit(False))), text_col, score,
                               "n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")

@@ -52,6 +52,19 @@ def test_scores(spark, monkeypatch, frequent):
     assert sum(r.score for r in held) > 0.8 * sum(r.base for r in held)
 
 
+def test_score_is_the_same_however_many_words_are_joined(spark, monkeypatch):
+    texts = sentences(random.Random(6), 40) + ["w1é never-read w2é", "all new here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = []
+    for frequent in (8_000_000, 20):
+        monkeypatch.setattr(text_scores, "FREQUENT", frequent)
+        rows = text_scores.score_texts(docs, F.col("doc_id") >= 30).collect()
+        found.append({r.doc.doc_id: r.score for r in rows})
+        for r in rows:  # the whole text, spelling included
+            assert r.score == pytest.approx(-r.bits_per_byte * len(r.doc.text.encode()) / math.log2(10))
+    assert found[0] == pytest.approx(found[1])
+
+
 def test_no_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     rows = text_scores.score_texts(docs, F.lit(True)).collect()
