@@ -11,8 +11,11 @@ from coursegraph.llm.html_text import main_text
 from coursegraph.llm.line_quality import fit_on_labels, judge
 from coursegraph.llm.mixing import mix_sources
 from coursegraph.llm.near_duplicates import near_duplicates
+from coursegraph.llm.periodic_runs import periodic_runs
 from coursegraph.llm.pieces import Vocabulary, decode, encode
 from coursegraph.llm.repeated_text import remove_repeats
+from coursegraph.llm.shingle_join import linked_documents
+from coursegraph.llm.source_divergence import source_divergence
 from coursegraph.llm.tables import read_table, stored
 from coursegraph.llm.text_scores import score_texts
 from coursegraph.llm.token_counts import PieceCounter, count_tokens, read_ranks
@@ -92,3 +95,26 @@ def unique_text(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     return main_text(read_table(prepare_session(spark), folder, "pages"))
+
+
+def document_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least four fifths of their five-word shingles."""
+    return linked_documents(read_table(prepare_session(spark), folder, "documents"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms typical of each."""
+    return source_divergence(read_table(prepare_session(spark), folder, "documents"))
+
+
+def run_digest(docs: DataFrame) -> DataFrame:
+    """For each document: its number of periodic runs, the most repetitive one, and checksums of all runs and of the collapsed text."""
+    more = "x.length * y.period - y.length * x.period"  # above 0 where x repeats its period more often than y
+    best = f"""reduce(runs, cast(null as struct<start: bigint, length: bigint, period: bigint>),
+        (y, x) -> if(y is null or {more} > 0 or {more} = 0 and (x.start < y.start or x.start = y.start and x.period < y.period), x, y))"""
+    found = periodic_runs(docs).withColumn("best", F.expr(best))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    return found.select(
+        "doc.doc_id", F.size("runs").cast("long").alias("n_runs"), "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
