@@ -63,7 +63,7 @@ def shingle_sets(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes[new], np.bincount(owner[new], minlength=texts.n)
 
 
-def _set_hashes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+def set_hashes(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Two 64-bit hashes of every set; 0 for empty ones."""
     full = np.flatnonzero(sizes)
     set_hash = np.zeros((2, len(sizes)), np.uint64)
@@ -86,14 +86,14 @@ def _signatures(texts: Texts) -> dict:
             values[:, i] = np.minimum.reduceat((low ^ shift) * (factor * np.uint32(2) + np.uint32(1)), starts)
     signatures = np.full(texts.n, None, object)
     signatures[full] = [row.tobytes() for row in values.astype(">u4")]
-    set_a, set_b = _set_hashes(hashes, sizes)
+    set_a, set_b = set_hashes(hashes, sizes)
     return {"n_shingles": sizes, "set_a": set_a, "set_b": set_b, "signature": signatures.tolist()}
 
 
 def _sets(texts: Texts) -> dict:
     hashes, sizes = shingle_sets(texts)
     ends = np.cumsum(sizes).tolist()
-    found_a, found_b = _set_hashes(hashes, sizes)
+    found_a, found_b = set_hashes(hashes, sizes)
     return {"found_a": found_a, "found_b": found_b, "shingles": [hashes[end - size:end].tobytes() for end, size in zip(ends, sizes.tolist(), strict=True)]}
 
 

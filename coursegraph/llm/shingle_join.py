@@ -8,8 +8,8 @@ list too many pairs: it scans the inverted lists of the single shingles in its
 front. The boundary between the two is the size at which the counted cost of
 listing and scanning all sets is least.
 
-Before that, a set is dropped if none of its lowest-hashed shingles occurs in
-another set; most texts have no near copy and end here. Where many copies of a
+Before that, a set is dropped if other sets hold too few of its lowest-hashed
+shingles; most texts have no near copy and end here. Where many copies of a
 text gather around one key, each is first compared with a single one of them, and
 only sets that are still apart meet in the full join. So a large group never gives
 all its pairs, yet no link between different groups is lost.
@@ -25,45 +25,64 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursegraph.llm.components import components
-from coursegraph.llm.near_duplicates import shingle_sets
-from coursegraph.llm.tables import map_batches, stored
+from coursegraph.llm.near_duplicates import set_hashes, shingle_sets
+from coursegraph.llm.tables import map_batches, small, stored
 from coursegraph.llm.text_arrays import Texts, add_text_columns
 from coursegraph.operators.relational import spread_join
 
 ROWS_AT_ONCE = 500_000  # shingles that a task hands on together
+LOW_PART = 20  # a set's lowest-hashed shingles are as many as it may lack, and this part of it more
 SIZE_STEPS = 4  # sizes that the boundary is chosen from, for every doubling
+SINGLE = "set long, n long, shingle long"
 
 
-def _sets(texts: Texts) -> dict:
+def _summaries(texts: Texts) -> dict:
     hashes, sizes = shingle_sets(texts)
-    ends = np.cumsum(sizes).tolist()
-    return {"n": sizes, "shingles": [hashes[end - size:end].tobytes() for end, size in zip(ends, sizes.tolist(), strict=True)]}
-
-
-def _single(percent: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]:
-    """Rows of ``set`` and ``shingle``: all, or with ``percent`` only those of which a set alike enough must hold one."""
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            numbers, sets = batch.column(0).to_numpy(), batch.column(1)
-            first = 0
-            while first < len(sets):
-                found, rows, last = [], 0, first
-                while last < len(sets) and rows < ROWS_AT_ONCE:
-                    shingles = np.frombuffer(sets[last].as_buffer(), np.int64)
-                    if percent is not None:
-                        shingles = shingles[:len(shingles) + 1 + -percent * len(shingles) // 100]
-                    found.append(shingles)
-                    rows, last = rows + len(shingles), last + 1
-                yield {"set": np.repeat(numbers[first:last], [len(f) for f in found]), "shingle": np.concatenate(found)}
-                first = last
+    set_a, set_b = set_hashes(hashes, sizes)
+    return {"n": sizes, "set_a": set_a, "set_b": set_b}
+
+
+def _sets(percent: int | None) -> Callable[[Texts], dict]:
+    """Shingle sets; with ``percent``, only their lowest-hashed part: what a set alike enough may lack and must share."""
+    def work(texts: Texts) -> dict:
+        hashes, sizes = shingle_sets(texts)
+        set_a, set_b = set_hashes(hashes, sizes)
+        starts, sizes = (np.cumsum(sizes) - sizes).tolist(), sizes.tolist()
+        taken = sizes if percent is None else [min(n, n + -percent * n // 100 + 1 + n // LOW_PART) for n in sizes]
+        return {"found_a": set_a, "found_b": set_b,
+                "shingles": [hashes[at:at + n].tobytes() for at, n in zip(starts, taken, strict=True)]}
     return work
 
 
-def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that share one of their lowest-hashed shingles with another."""
-    low = stored(map_batches(sets.select("set", "shingles"), _single(percent), "set long, shingle long"), "low-shingles")
+def _read_sets(texts: DataFrame, classes: DataFrame, percent: int | None = None) -> DataFrame:
+    """``set``, ``n`` and ``shingles`` of every class, from the text of its smallest id."""
+    asked = small(classes.select("id", "set", "n", "set_a", "set_b"), 1_000_000)
+    rows = add_text_columns(texts.join(asked, "id"), "text", _sets(percent), "found_a long, found_b long, shingles binary")
+    # Where an id comes back with other texts, only the text of this class counts.
+    return rows.where("found_a = doc.set_a and found_b = doc.set_b").select("doc.set", "doc.n", "shingles")
+
+
+def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row of ``set``, ``n`` and ``shingle`` for each shingle."""
+    for batch in batches:
+        numbers, sizes, sets = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
+        first = 0
+        while first < len(sets):
+            found, rows, last = [], 0, first
+            while last < len(sets) and rows < ROWS_AT_ONCE:
+                found.append(np.frombuffer(sets[last].as_buffer(), np.int64))
+                rows, last = rows + len(found[-1]), last + 1
+            times = [len(f) for f in found]
+            yield {"set": np.repeat(numbers[first:last], times), "n": np.repeat(sizes[first:last], times), "shingle": np.concatenate(found)}
+            first = last
+
+
+def _with_partners(texts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The classes of which other sets hold enough of the lowest-hashed shingles."""
+    low = stored(map_batches(_read_sets(texts, classes, percent), _single, SINGLE), "low-shingles")
     shared = low.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("shingle")
-    return sets.join(low.join(shared, "shingle", "left_semi").select("set").distinct(), "set", "left_semi")
+    enough = low.join(shared, "shingle", "left_semi").groupBy("set", "n").agg(F.count(F.lit(1)).alias("shared"))
+    return classes.join(enough.where(f"shared >= 1 + n div {LOW_PART}").select("set"), "set", "left_semi")
 
 
 def _fronts(sets: DataFrame, percent: int) -> DataFrame:
@@ -72,12 +91,11 @@ def _fronts(sets: DataFrame, percent: int) -> DataFrame:
     ``uses`` is the number of sets that hold the shingle, ``left`` the number of shared
     shingles from it on, and ``shared`` that of the whole set.
     """
-    rows = stored(map_batches(sets.select("set", "shingles"), _single(None), "set long, shingle long"), "single-shingles")
+    rows = map_batches(sets, _single, SINGLE)
     uses = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
     one = Window.partitionBy("set")
     rows = rows.join(uses, "shingle").withColumn("left", F.row_number().over(one.orderBy(F.desc("uses"), "shingle")))
-    rows = rows.withColumn("shared", F.count(F.lit(1)).over(one)).join(sets.select("set", "n"), "set")
-    return stored(rows.where(f"100 * (left + 1) >= {percent} * n"), "fronts")
+    return stored(rows.withColumn("shared", F.count(F.lit(1)).over(one)).where(f"100 * (left + 1) >= {percent} * n"), "fronts")
 
 
 def _boundary(fronts: DataFrame) -> float:
@@ -178,19 +196,19 @@ def linked_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links
     lead to. Letters A-Z count as lower case; a text of fewer than five words is one
     shingle. Null texts and texts without words are linked with nothing and keep their own id. Rows that
-    repeat an id are judged one by one, and a row without an id takes part in
-    links but never names a group; its own is null if it has no partner with an id.
+    repeat an id are judged one by one, and a row without an id only joins the
+    group of its exact copies.
     ``percent`` must be above 50.
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    made = add_text_columns(texts, "text", _sets, "n long, shingles binary")
-    made = made.select("doc.id", "n", "shingles", F.md5("shingles").alias("equal"), F.monotonically_increasing_id().alias("row"))
-    made = stored(made, "sets")
-
-    # Equal sets are one, kept under the number of one of their rows.
-    classes = stored(made.where("n > 0").groupBy("equal").agg(F.min("row").alias("set"), F.min("id").alias("id")), "classes")
-    sets = made.join(classes.select(F.col("set").alias("row")), "row", "left_semi").select(F.col("row").alias("set"), "n", "shingles")
-    sets = stored(_with_partners(sets, percent), "searched")
+    made = add_text_columns(texts, "text", _summaries, "n long, set_a long, set_b long")
+    made = stored(made.select("doc.id", "n", "set_a", "set_b"), "set-sizes")
+
+    # Equal sets are one class.
+    classes = made.where("n > 0").groupBy("set_a", "set_b").agg(F.first("n").alias("n"), F.min("id").alias("id")).where("id is not null")
+    classes = stored(classes.withColumn("set", F.monotonically_increasing_id()), "classes")
+    searched = stored(_with_partners(texts, classes, percent), "searched")
+    sets = stored(_read_sets(texts, searched).dropDuplicates(["set"]), "sets")
     fronts = _fronts(sets, percent)
     entries = _entries(fronts, percent, _boundary(fronts))
     near = _links(_nearest_original(entries, percent), sets, percent)
@@ -200,7 +218,6 @@ def linked_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
 
     classes = classes.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     names = classes.groupBy("root").agg(F.min("id").alias("component_id"))
-    named = classes.join(names, "root").select("equal", "component_id")
-    return made.select("id", "n", "equal").join(named, "equal", "left").select(
-        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
+    named = classes.join(names, "root").select("set_a", "set_b", "component_id")
+    return made.join(named, ["set_a", "set_b"], "left").select(
+        F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))

@@ -10,15 +10,20 @@ their sizes, and only those that reach the wanted ranks are turned into terms.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursegraph.llm.tables import stored
+from coursegraph.llm.tables import map_batches, stored
+from coursegraph.llm.text_arrays import mix, slices, text_groups
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"  # ASCII letters and everything beyond ASCII
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# A term is a run of ASCII letters and characters beyond ASCII, whose bytes in UTF-8 are all 128 or more.
+TERM_BYTES = np.array([65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 SCALE = 1_000_000_000  # shares are whole numbers of this fraction
 
 
@@ -31,14 +36,31 @@ def divergence(p: str, q: str) -> Column:
     return F.expr(f"({p} - {q}) * ({p} - {q}) div {q}")
 
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Occurrences of every term in the texts of each source, and the texts that hold it, for some texts at a time."""
+    for batch in batches:
+        names = pa.StructArray.from_arrays([batch.column(0), batch.column(1)], ["lang", "source"]).to_pylist()
+        known = {}
+        group = np.array([known.setdefault((n["lang"], n["source"]), len(known)) for n in names], np.uint64)
+        for row, texts in text_groups(batch.column(2)):
+            starts, ends, owner = texts.words(TERM_BYTES)
+            if not len(starts):
+                continue
+            key = mix(texts.hashes(starts, ends, lower=True) + group[row + owner] * np.uint64(2**32 + 1))
+            order = np.argsort(key, kind="stable")  # texts stay in order within a key
+            key, owner = key[order], owner[order]
+            new = np.concatenate([[True], key[1:] != key[:-1]])
+            first = np.flatnonzero(new)
+            in_text = np.add.reduceat(new | np.concatenate([[True], owner[1:] != owner[:-1]]), first, dtype=np.int64)
+            at, row_of = order[first], row + owner[first]
+            yield {"lang": batch.column(0).take(pa.array(row_of)), "source": batch.column(1).take(pa.array(row_of)),
+                   "term": slices(LOWER[texts.data], starts[at], ends[at]), "n": np.diff(np.append(first, len(key))), "docs": in_text}
+
+
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """Terms of each ``lang`` in at least ``min_docs`` rows: ``lang_count``, and ``counts`` with their ``source`` and ``n``."""
-    terms = F.array_sort(F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(TERM), F.lit(0)))
-    # In sorted order, a term's first occurrence in a text is the one that differs from the term before it.
-    rows = docs.select("lang", "source", terms.alias("terms")).select("lang", "source", F.explode(
-        F.arrays_zip("terms", F.concat(F.array(F.lit("")), "terms").alias("before"))).alias("at"))
-    by_source = rows.where("at.terms is not null").groupBy("lang", "source", F.col("at.terms").alias("term")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("at.terms") != F.col("at.before")).alias("docs"))
+    rows = map_batches(docs.select("lang", "source", "text"), _count, "lang string, source string, term string, n long, docs long")
+    by_source = rows.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     by_lang = by_source.groupBy("lang", "term").agg(
         F.sum("docs").alias("docs"), F.sum("n").alias("lang_count"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("counts"))
     return by_lang.where(F.col("docs") >= min_docs).select("lang", "term", "lang_count", "counts")
@@ -75,9 +97,11 @@ def _ranked_sources(terms: DataFrame, groups: DataFrame) -> DataFrame:
     pairs = one.join(other, "lang").where("a <> b")
 
     both = counts.select("lang", "size", "counts", F.explode("counts").alias("one")).select(
-        "lang", "size", "one", F.explode("counts").alias("other")).where("one.source <> other.source")
+        "lang", "size", "one", F.explode("counts").alias("other")).where("one.source < other.source")
     both = both.groupBy("lang", F.col("one.source").alias("a"), F.col("other.source").alias("b"),
                         F.col("one.n").alias("n_a"), F.col("other.n").alias("n_b")).agg(F.sum("size").alias("size"))
+    both = stored(both, "shared-terms")
+    both = both.unionByName(both.select("lang", F.col("b").alias("a"), F.col("a").alias("b"), F.col("n_b").alias("n_a"), F.col("n_a").alias("n_b"), "size"))
     own = counts.select("lang", "size", F.inline("counts")).groupBy("lang", "source", "n").agg(F.sum("size").alias("size"))
     cells = reduce(DataFrame.unionByName, [
         both.withColumn("kind", F.lit("both")).join(pairs, ["lang", "a", "b"]),

@@ -36,9 +36,12 @@ class Texts:
     def __init__(self, data: np.ndarray, offsets: np.ndarray):
         self.data, self.offsets, self.n = data, offsets, len(offsets) - 1
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, end and text of every run of bytes other than ASCII white space."""
-        space = (self.data == 32) | ((self.data >= 9) & (self.data <= 13))
+    def words(self, letters: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Start, end and text of every run of bytes that ``letters`` marks (256 booleans), by default all but ASCII white space."""
+        if letters is None:
+            space = (self.data == 32) | ((self.data >= 9) & (self.data <= 13))
+        else:
+            space = ~letters[self.data]
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.offsets] = True
         inside = ~space
@@ -86,6 +89,14 @@ class Texts:
         return total[ends] - total[starts]
 
 
+def slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The strings of ``data`` from ``starts`` to ``ends`` as an Arrow array."""
+    lengths = ends - starts
+    offsets = np.concatenate([[0], np.cumsum(lengths)])
+    found = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(found)).cast(pa.string())
+
+
 def text_groups(column: pa.Array, group_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, Texts]]:
     """The texts of an Arrow string column (null: empty) in groups, each with the row it starts at."""
     column = pc.fill_null(column.cast(pa.large_string()), "")

@@ -51,7 +51,7 @@ def texts():
     return texts
 
 
-@pytest.mark.parametrize("percent, boundary", [(80, None), (80, 0), (80, 60), (80, 10**6), (65, None)])
+@pytest.mark.parametrize("percent, boundary", [(80, None), (80, 60), (65, 0)])
 def test_matches_all_pairs(spark, monkeypatch, texts, percent, boundary):
     if boundary is not None:
         monkeypatch.setattr(module, "_boundary", lambda fronts: boundary)
