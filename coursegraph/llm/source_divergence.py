@@ -24,12 +24,15 @@ from coursegraph.llm.text_arrays import mix, slices, text_groups
 # A term is a run of ASCII letters and characters beyond ASCII, whose bytes in UTF-8 are all 128 or more.
 TERM_BYTES = np.array([65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+TEXT_BYTES = 16_000_000  # a task counts terms over about this much text before they are shuffled
 SCALE = 1_000_000_000  # shares are whole numbers of this fraction
 
 
 def share(count: str, total: str, terms: str) -> Column:
     """1 + floor(SCALE * (count + 1) / (total + terms)), exact for counts of any size."""
-    return F.expr(f"1 + (cast({count} + 1 as decimal(19, 0)) * {SCALE}) div cast({total} + {terms} as decimal(19, 0))")
+    exact = f"(cast({count} + 1 as decimal(19, 0)) * {SCALE}) div cast({total} + {terms} as decimal(19, 0))"
+    # Up to 9 billion occurrences the product fits a long, which is much faster.
+    return F.expr(f"1 + if({count} < 9000000000, (cast({count} as long) + 1) * {SCALE} div ({total} + {terms}), {exact})")
 
 
 def divergence(p: str, q: str) -> Column:
@@ -42,7 +45,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         names = pa.StructArray.from_arrays([batch.column(0), batch.column(1)], ["lang", "source"]).to_pylist()
         known = {}
         group = np.array([known.setdefault((n["lang"], n["source"]), len(known)) for n in names], np.uint64)
-        for row, texts in text_groups(batch.column(2)):
+        for row, texts in text_groups(batch.column(2), TEXT_BYTES):
             starts, ends, owner = texts.words(TERM_BYTES)
             if not len(starts):
                 continue
@@ -60,7 +63,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
     """Terms of each ``lang`` in at least ``min_docs`` rows: ``lang_count``, and ``counts`` with their ``source`` and ``n``."""
     rows = map_batches(docs.select("lang", "source", "text"), _count, "lang string, source string, term string, n long, docs long")
-    by_source = rows.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Dealt by language and term, both aggregations find their rows in place.
+    by_source = rows.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
     by_lang = by_source.groupBy("lang", "term").agg(
         F.sum("docs").alias("docs"), F.sum("n").alias("lang_count"), F.sort_array(F.collect_list(F.struct("source", "n"))).alias("counts"))
     return by_lang.where(F.col("docs") >= min_docs).select("lang", "term", "lang_count", "counts")
