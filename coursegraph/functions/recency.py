@@ -30,9 +30,12 @@ RECENCY_BOUNDS = [
 ]
 
 
-def clock_seconds(as_of: str | dt.datetime | int) -> int:
-    """Whole epoch seconds of a clock given as 'yyyy-MM-dd HH:mm:ss' UTC text, datetime or seconds."""
-    if isinstance(as_of, int):
+def clock_seconds(as_of: str | dt.datetime | int | Column) -> int | Column:
+    """Whole epoch seconds of a clock given as 'yyyy-MM-dd HH:mm:ss' UTC text, datetime or seconds.
+
+    A column of seconds gives every row a clock of its own.
+    """
+    if isinstance(as_of, (int, Column)):
         return as_of
     if isinstance(as_of, str):
         as_of = dt.datetime.fromisoformat(as_of)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegraph.functions.recency import EXPORT_CLOCK
-from coursegraph.plans import activity, analytics, graph, materialize, models, quality
+from coursegraph.plans import activity, analytics, deliveries, graph, learning, materialize, models, quality, stored_models
+from coursegraph.plans import recency_shift as shifts
 from coursegraph.session import fresh_dir, prepare_session
 from coursegraph.sources import catalog, sinks
 from coursegraph.streaming import daily_views, enrolment_state, watch_edges
@@ -165,6 +166,48 @@ def id_collisions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def course_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Courses that learners complete next after each course."""
+    return learning.course_transitions(exports(spark, root).table("learning_courseuser"))
+
+
+def learner_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Users of each registration month who are still active some months later."""
+    src = exports(spark, root)
+    users = graph.nodes_user(models.user_user_details(src.get("core_user")))
+    return learning.learner_retention(users, src.table("learning_courseuser"), src.table("app7020_content_history"))
+
+
+def cross_tenant_course_names(spark: SparkSession, root: str) -> DataFrame:
+    """Courses of different tenants with the same name, to judge whether a shared catalogue could replace their ids."""
+    return learning.shared_course_names(exports(spark, root).table("learning_course"))
+
+
+def recency_shift(spark: SparkSession, root: str, first="2024-01-31 00:00:00", second=EXPORT_CLOCK) -> DataFrame:
+    """Nodes and edges whose recency changes between two clocks."""
+    return shifts.recency_shift(exports(spark, root), first, second)
+
+
+# --- successive deliveries --------------------------------------------------------------------------
+
+
+def _archive(spark: SparkSession, root: str) -> DataFrame:
+    return prepare_session(spark).read.parquet(f"{root.rstrip('/')}/export_archive.parquet")
+
+
+def replay_graph_deliveries(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """Edges that each delivery adds to, removes from and keeps in its tenant's graph.
+
+    Give ``state_dir`` to keep the tenants' current graphs: the next run then takes up new deliveries only.
+    """
+    return deliveries.replay(_archive(spark, root), exports(spark, root).tenants(), state_dir or fresh_dir(spark, "deliveries"))
+
+
+def tenant_check_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Failures of all declared rules in every delivery, compared with the tenant's delivery before."""
+    return deliveries.check_trend(_archive(spark, root))
+
+
 # --- knowledge graph --------------------------------------------------------------------------------
 
 
@@ -350,6 +393,12 @@ def match_path_language_completions(spark: SparkSession, root: str, as_of=EXPORT
     )
 
 
+def match_path_peer_helpers(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
+    """For learners who suspended a course: colleagues who completed it and share a language with them."""
+    parts = _GraphParts(spark, root, as_of)
+    return analytics.peer_helpers(parts.keyed("IS_ENROLLED"), parts.keyed("SPEAKS"))
+
+
 def course_co_enrolment(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
     """Pairs of courses sharing learners, per tenant."""
     return analytics.course_co_enrolment(_GraphParts(spark, root, as_of).keyed("IS_ENROLLED"))
@@ -403,6 +452,41 @@ def load_knowledge_graph(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, out
     return report
 
 
+def load_stored_graph(spark: SparkSession, root: str, database: str, as_of=EXPORT_CLOCK, out_dir: str | None = None) -> DataFrame:
+    """Load the graph from the models that an earlier run stored in ``database``; rows per target and recency.
+
+    Only the tenant list is read from ``root``. Stops before writing anything if the database or a model is missing.
+    """
+    src = exports(spark, root)
+    tables, _ = materialize.load_knowledge_graph(
+        stored_models.read_models(spark, database, as_of), src.tenants(), out_dir or fresh_dir(spark, "graph"))
+    return stored_models.recency_of_targets(tables)
+
+
+def load_from_stored_models(spark: SparkSession, root: str, database: str = "conformed_models", stored_as_of="2024-01-01 00:00:00",
+                            as_of=EXPORT_CLOCK) -> DataFrame:
+    """Store the models at one clock, then load the graph from their names at a later one; rows per target and recency.
+
+    Users, courses and assets keep the recency of the first clock; enrolments and views get that of the second.
+    """
+    stored_models.store_models(exports(spark, root), database, fresh_dir(spark, "stored-models"), stored_as_of)
+    return load_stored_graph(spark, root, database, as_of)
+
+
+def load_tenant_folders(spark: SparkSession, folders: dict[str, str], tenants: DataFrame, as_of=EXPORT_CLOCK, env: str = "dev",
+                        out_dir: str | None = None) -> DataFrame:
+    """From one export folder per tenant to registered tables, models and the graph; what became of each tenant's exports.
+
+    ``folders`` maps each tenant's name to its folder, which holds one Parquet table
+    per export kind, partitioned or not. Absent tables are skipped; a table that
+    cannot be read stops the load.
+    """
+    src = Exports(prepare_session(spark), folders=folders, tenants=tenants)
+    registered = catalog.register_exports(src, env)
+    tables, _ = materialize.load_knowledge_graph(models.build_models(src, as_of), tenants, out_dir or fresh_dir(spark, "graph"))
+    return materialize.rows_per_tenant(tables, {t: sum(e.tenant == t for e in registered) for t in folders})
+
+
 def register_tenant_tables(spark: SparkSession, root: str, env: str = "dev") -> DataFrame:
     """Register each tenant's export of each kind as a catalog table; rows and columns per table."""
     return catalog.register_tenant_tables(exports(spark, root), env)

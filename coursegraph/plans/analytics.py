@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from coursegraph.functions.recency import EXPORT_CLOCK, recency_from_millis
 from coursegraph.operators.relational import spread_join
+from coursegraph.plans import graph
 from coursegraph.session import shared_dir
 from coursegraph.sources.tables import TENANT
 
@@ -124,6 +125,11 @@ class Step:
     ``edges`` has columns ``near``, ``far`` and edge properties; ``nodes`` has
     ``id`` and node properties. ``edge_filter`` and ``node_filter`` are applied
     before the join, so hubs are crossed only by matching edges.
+
+    A hop leaves the node variable ``start`` (the pattern's first, by default),
+    against the edges' direction with ``reverse``. If ``node_name`` is already
+    part of the pattern, the hop must end at that same node. Two hops of the
+    same ``kind`` never use the same edge.
     """
 
     name: str
@@ -132,29 +138,43 @@ class Step:
     nodes: DataFrame | None = None
     edge_filter: Column | None = None
     node_filter: Column | None = None
+    start: str | None = None
+    reverse: bool = False
+    kind: str | None = None
 
 
 def match_path(start: DataFrame, start_name: str, steps: Sequence[Step], where: Column | None = None) -> DataFrame:
     """Fixed-length path pattern as one equi-join per hop.
 
     Every column is prefixed with its variable name (``u__id``, ``e__status``).
-    All hops start from the start node. ``where`` relates variables, for
-    example a node property to another node's property; Catalyst turns such
-    equalities into join keys.
+    ``where`` relates variables, for example a node property to another
+    node's property; Catalyst turns such equalities into join keys.
     """
 
     def prefixed(df: DataFrame, name: str) -> DataFrame:
         return df.select(*[F.col(f"`{c}`").alias(f"{name}__{c}") for c in df.columns])
 
     out = prefixed(start, start_name)
-    for step in steps:
+    ids = {start_name: f"{start_name}__id"}  # the column that holds each node variable's id
+    for i, step in enumerate(steps):
         edges = step.edges if step.edge_filter is None else step.edges.where(step.edge_filter)
         e = prefixed(edges, step.name)
-        out = out.join(e, out[f"{start_name}__id"] == e[f"{step.name}__near"])
+        near, far = ("far", "near") if step.reverse else ("near", "far")
+        on = out[ids[step.start or start_name]] == e[f"{step.name}__{near}"]
+        if step.node_name in ids:
+            on = on & (out[ids[step.node_name]] == e[f"{step.name}__{far}"])
+        out = out.join(e, on)
+        for other in steps[:i]:
+            if step.kind is not None and other.kind == step.kind:
+                same = [F.col(f"{other.name}__{c}").eqNullSafe(F.col(f"{step.name}__{c}")) for c in step.edges.columns]
+                out = out.where(~reduce(lambda a, b: a & b, same))
+        if step.node_name in ids:
+            continue
+        ids[step.node_name] = f"{step.name}__{far}"
         if step.nodes is not None:
             nodes = step.nodes if step.node_filter is None else step.nodes.where(step.node_filter)
             n = prefixed(nodes, step.node_name)
-            out = out.join(n, out[f"{step.name}__far"] == n[f"{step.node_name}__id"])
+            out = out.join(n, out[f"{step.name}__{far}"] == n[f"{step.node_name}__id"])
     return out if where is None else out.where(where)
 
 
@@ -182,6 +202,33 @@ def language_completions(user_nodes: DataFrame, speaks: DataFrame, enrolled: Dat
     )
 
 
+def peer_helpers(enrolled: DataFrame, speaks: DataFrame, asking_status: int = 3, helping_status: int = 2) -> DataFrame:
+    """(u)-[a:IS_ENROLLED]->(c)<-[b:IS_ENROLLED]-(v)-[s:SPEAKS]->(l)<-[t:SPEAKS]-(u): per u and c, the distinct v and all paths.
+
+    ``a`` has ``asking_status``, ``b`` ``helping_status``, and no edge is used twice,
+    so v is never u. ``enrolled`` and ``speaks`` are keyed edge rows. Paths are counted, not listed: the
+    helpers of a course are grouped by the set of languages they speak, which
+    takes few groups however many helpers there are; what a learner would add
+    as their own helper is taken off again.
+    """
+    languages = speaks.groupBy(TENANT, "user_id").agg(F.sort_array(F.collect_set("user_language")).alias("languages"))
+    edges = enrolled.select(TENANT, "user_id", "item_id", "status", "recency").distinct().groupBy(TENANT, "user_id", "item_id").agg(
+        F.count_if(F.col("status") == asking_status).alias("asking"), F.count_if(F.col("status") == helping_status).alias("helping"))
+    edges = edges.where("asking > 0 or helping > 0").join(languages, [TENANT, "user_id"])
+    helpers = edges.where("helping > 0").groupBy(TENANT, "item_id", F.col("languages").alias("spoken")).agg(
+        F.count(F.lit(1)).alias("helpers"), F.sum("helping").alias("helping"))
+    asked = edges.where("asking > 0").select(TENANT, "item_id", "languages").distinct().join(helpers, [TENANT, "item_id"])
+    shared = F.size(F.array_intersect("languages", "spoken"))
+    totals = asked.where(shared > 0).groupBy(TENANT, "item_id", "languages").agg(
+        F.sum("helpers").alias("all_helpers"), F.sum(F.col("helping") * shared).alias("all_paths"))
+    found = edges.where("asking > 0").join(totals, [TENANT, "item_id", "languages"]).select(
+        graph.keyed_id("User", F.col(TENANT), F.col("user_id")).alias("user_node"),
+        graph.keyed_id("Course", F.col(TENANT), F.col("item_id")).alias("course_node"),
+        (F.col("all_helpers") - (F.col("helping") > 0).cast("long")).alias("helpers"),
+        (F.col("asking") * (F.col("all_paths") - F.col("helping") * F.size("languages"))).alias("paths"))
+    return found.where("helpers > 0")
+
+
 # --- co-occurrence ------------------------------------------------------------------------------
 
 
@@ -350,6 +397,10 @@ FROM per GROUP BY ROLLUP (customer_name)""",
 SELECT e.src AS user_node, l.lang_code AS language, e.dst AS course_node, e.recency
 FROM user_nodes u JOIN e_enrolled e ON e.src = u.id AND e.status = 2 JOIN course_nodes c ON c.id = e.dst
 JOIN e_speaks s ON s.src = u.id JOIN language_nodes l ON l.id = s.dst AND l.lang_code = c.lang_code""",
+        "MATCH_PATH_PEER_HELPERS_SQL": f"""{G}
+SELECT a.src AS user_node, a.dst AS course_node, count(DISTINCT b.src) AS helpers, count(*) AS paths
+FROM e_enrolled a JOIN e_enrolled b ON b.dst = a.dst AND b.status = 2 AND b.src <> a.src
+JOIN e_speaks s ON s.src = b.src JOIN e_speaks t ON t.src = a.src AND t.dst = s.dst WHERE a.status = 3 GROUP BY 1, 2""",
         "COURSE_CO_ENROLMENT_SQL": f"""{G}, p AS ({enrolled_pairs})
 SELECT a.customer_name, a.item_id AS course_a, b.item_id AS course_b, count(*) AS shared_users
 FROM p a JOIN p b ON a.customer_name = b.customer_name AND a.user_id = b.user_id AND a.item_id < b.item_id
@@ -384,6 +435,7 @@ USER_ACTIVITY_DEGREES_SQL = _SQL["USER_ACTIVITY_DEGREES_SQL"]
 ITEM_POPULARITY_DEGREES_SQL = _SQL["ITEM_POPULARITY_DEGREES_SQL"]
 TENANT_BEHAVIOUR_SQL = _SQL["TENANT_BEHAVIOUR_SQL"]
 MATCH_PATH_LANGUAGE_COMPLETIONS_SQL = _SQL["MATCH_PATH_LANGUAGE_COMPLETIONS_SQL"]
+MATCH_PATH_PEER_HELPERS_SQL = _SQL["MATCH_PATH_PEER_HELPERS_SQL"]
 COURSE_CO_ENROLMENT_SQL = _SQL["COURSE_CO_ENROLMENT_SQL"]
 ITEM_SIMILARITY_JACCARD_SQL = _SQL["ITEM_SIMILARITY_JACCARD_SQL"]
 RECOMMEND_COURSES_SQL = _SQL["RECOMMEND_COURSES_SQL"]

@@ -51,6 +51,11 @@ def user_id_col(tenant: Column | None = None, user: Column | None = None) -> Col
     return keyed_id("User", tenant, user)
 
 
+def tenant_of_user(user_node: Column) -> Column:
+    """The tenant in a User node's id, which ends in the user's number; a tenant's name may hold colons."""
+    return F.regexp_extract(user_node, r"(?s)^User:(.*):-?\d+$", 1)
+
+
 def customer_id_col(customer: Column) -> Column:
     return F.concat(F.lit("Customer:"), customer)
 

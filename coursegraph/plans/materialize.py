@@ -114,6 +114,24 @@ def load_knowledge_graph(models: dict[str, DataFrame], tenants: DataFrame, out_d
     return written, report
 
 
+def rows_per_tenant(tables: dict[str, DataFrame], exports: dict[str, int]) -> DataFrame:
+    """Nodes, edges and rejects of each tenant in ``exports`` (its number of export tables), 0 where there are none.
+
+    An edge belongs to the tenant of the user it starts from.
+    """
+    spark = tables["rejects"].sparkSession
+    owners = {
+        "nodes": g.vertices({label: tables[label] for label in NODE_ORDER}).select(TENANT),
+        "edges": reduce(DataFrame.unionByName, [tables[t].select(g.tenant_of_user(F.col("src")).alias(TENANT)) for t in g.EDGE_TARGETS]),
+        "rejects": tables["rejects"].select(TENANT),
+    }
+    counts = reduce(DataFrame.unionByName, [df.select(TENANT, F.lit(kind).alias("kind")) for kind, df in owners.items()])
+    counts = counts.groupBy(TENANT).agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in owners])
+    listed = spark.createDataFrame(list(exports.items()), f"{TENANT} string, exports int")
+    return listed.join(counts, TENANT, "left").select(
+        TENANT, "exports", *[F.coalesce(F.col(kind), F.lit(0)).cast("long").alias(kind) for kind in owners])
+
+
 EXPORT_ORDER = NODE_ORDER + g.EDGE_TARGETS
 
 

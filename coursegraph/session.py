@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 # skewed partitions and coalesces small ones from the sizes it measures at run time.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Folder names like customer_name=007 are text; tables cast what is not.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

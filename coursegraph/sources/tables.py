@@ -188,22 +188,24 @@ class Exports:
     """Lazy access to every export kind of one input location.
 
     ``Exports(spark, root)`` reads the combined layout; ``Exports(spark,
-    folders={...})`` the per-tenant layout. ``get(kind)`` returns None when no
+    folders={...}, tenants=...)`` the per-tenant layout, with the tenant list
+    as a frame. ``get(kind)`` returns None when no
     tenant exports the kind; ``table(kind)`` returns a typed empty frame instead.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, folders: Mapping[str, str] | None = None,
-                 overrides: Mapping[str, DataFrame | None] | None = None):
+                 overrides: Mapping[str, DataFrame | None] | None = None, tenants: DataFrame | None = None):
         if (root is None) == (folders is None):
             raise ValueError("give exactly one of root or folders")
         self.spark = spark
         self.root = root
         self.folders = dict(folders) if folders is not None else None
+        self._tenants = tenants
         self._cache: dict[str, DataFrame | None] = dict(overrides or {})
 
     def with_tables(self, **tables: DataFrame | None) -> "Exports":
         """The same exports with some kinds replaced by given (conformed) frames."""
-        return Exports(self.spark, self.root, self.folders, {**self._cache, **tables})
+        return Exports(self.spark, self.root, self.folders, {**self._cache, **tables}, self._tenants)
 
     def get(self, kind: str) -> DataFrame | None:
         if kind not in self._cache:
@@ -218,6 +220,8 @@ class Exports:
         return empty_source(self.spark, kind) if df is None else df
 
     def tenants(self) -> DataFrame:
+        if self._tenants is not None:
+            return self._tenants
         if self.root is None:
-            raise ValueError("the tenant list is read from a root folder")
+            raise ValueError("per-tenant folders come without a tenant list; pass it as tenants")
         return read_tenants(self.spark, self.root)

@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from coursegraph import jobs
-from coursegraph.plans import activity, analytics, graph, models, quality
+from coursegraph.plans import activity, analytics, graph, learning, models, quality, recency_shift
 from tests.conftest import data
 from tests.helpers import assert_same_rows, duck
 
@@ -61,6 +61,11 @@ CASES = {
     "item_popularity_degrees": analytics.ITEM_POPULARITY_DEGREES_SQL,
     "tenant_behaviour": analytics.TENANT_BEHAVIOUR_SQL,
     "match_path_language_completions": analytics.MATCH_PATH_LANGUAGE_COMPLETIONS_SQL,
+    "match_path_peer_helpers": analytics.MATCH_PATH_PEER_HELPERS_SQL,
+    "course_transitions": learning.COURSE_TRANSITIONS_SQL,
+    "learner_retention": learning.LEARNER_RETENTION_SQL,
+    "cross_tenant_course_names": learning.SHARED_COURSE_NAMES_SQL,
+    "recency_shift": recency_shift.RECENCY_SHIFT_SQL,
     "course_co_enrolment": analytics.COURSE_CO_ENROLMENT_SQL,
     "item_similarity_jaccard": analytics.ITEM_SIMILARITY_JACCARD_SQL,
     "recommend_courses": analytics.RECOMMEND_COURSES_SQL,
