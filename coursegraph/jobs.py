@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursegraph.functions.recency import EXPORT_CLOCK
-from coursegraph.plans import activity, analytics, deliveries, graph, learning, materialize, models, quality, stored_models
+from coursegraph.plans import activity, analytics, backtest, deliveries, graph, learning, materialize, models, quality, stored_models
 from coursegraph.plans import recency_shift as shifts
 from coursegraph.session import fresh_dir, prepare_session
 from coursegraph.sources import catalog, sinks
@@ -419,6 +419,12 @@ def recommend_assets(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, k: int
     return analytics.recommend_assets(_GraphParts(spark, root, as_of).keyed("HAS_WATCHED"), k)
 
 
+def recommendation_backtest(spark: SparkSession, root: str, cut_ms: int = 1698796800000, out_dir: str | None = None) -> DataFrame:
+    """Would courses recommended before a date have been liked later: popularity, shared users and a learned ranker, per tenant."""
+    ratings = prepare_session(spark).read.parquet(f"{root.rstrip('/')}/learning_course_feedback.parquet")
+    return backtest.backtest(ratings, cut_ms, out_dir or fresh_dir(spark, "backtest"))
+
+
 def isolated_users(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
     """User nodes with no learning activity edge."""
     parts = _GraphParts(spark, root, as_of)
