@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from coursegraph.llm.components import components
 from coursegraph.llm.near_duplicates import set_hashes, shingle_sets
 from coursegraph.llm.tables import map_batches, small, stored
-from coursegraph.llm.text_arrays import Texts, add_text_columns
+from coursegraph.llm.text_arrays import text_groups
 from coursegraph.operators.relational import spread_join
 
 ROWS_AT_ONCE = 500_000  # shingles that a task hands on together
@@ -36,30 +36,38 @@ SIZE_STEPS = 4  # sizes that the boundary is chosen from, for every doubling
 SINGLE = "set long, n long, shingle long"
 
 
-def _summaries(texts: Texts) -> dict:
-    hashes, sizes = shingle_sets(texts)
-    set_a, set_b = set_hashes(hashes, sizes)
-    return {"n": sizes, "set_a": set_a, "set_b": set_b}
+def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Size and hashes of every text's shingle set."""
+    for batch in batches:
+        for row, texts in text_groups(batch.column(1)):
+            hashes, sizes = shingle_sets(texts)
+            set_a, set_b = set_hashes(hashes, sizes)
+            yield {"id": batch.column(0).slice(row, texts.n), "n": sizes, "set_a": set_a, "set_b": set_b}
 
 
-def _sets(percent: int | None) -> Callable[[Texts], dict]:
+def _sets(percent: int | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]:
     """Shingle sets; with ``percent``, only their lowest-hashed part: what a set alike enough may lack and must share."""
-    def work(texts: Texts) -> dict:
-        hashes, sizes = shingle_sets(texts)
-        set_a, set_b = set_hashes(hashes, sizes)
-        starts, sizes = (np.cumsum(sizes) - sizes).tolist(), sizes.tolist()
-        taken = sizes if percent is None else [min(n, n + -percent * n // 100 + 1 + n // LOW_PART) for n in sizes]
-        return {"found_a": set_a, "found_b": set_b,
-                "shingles": [hashes[at:at + n].tobytes() for at, n in zip(starts, taken, strict=True)]}
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            wanted = np.stack([batch.column(i).to_numpy() for i in (2, 3)])
+            for row, texts in text_groups(batch.column(4)):
+                hashes, sizes = shingle_sets(texts)
+                # Where an id comes back with other texts, only the text of this class counts.
+                right = np.flatnonzero((np.stack(set_hashes(hashes, sizes)) == wanted[:, row:row + texts.n]).all(axis=0))
+                ends, shingles = np.cumsum(sizes), []
+                for end, n in zip(ends[right].tolist(), sizes[right].tolist(), strict=True):
+                    taken = n if percent is None else min(n, n + -percent * n // 100 + 1 + n // LOW_PART)
+                    shingles.append(hashes[end - n:end - n + taken].tobytes())
+                at = pa.array(row + right)
+                yield {"set": batch.column(0).take(at), "n": batch.column(1).take(at), "shingles": shingles}
     return work
 
 
 def _read_sets(texts: DataFrame, classes: DataFrame, percent: int | None = None) -> DataFrame:
     """``set``, ``n`` and ``shingles`` of every class, from the text of its smallest id."""
     asked = small(classes.select("id", "set", "n", "set_a", "set_b"), 1_000_000)
-    rows = add_text_columns(texts.join(asked, "id"), "text", _sets(percent), "found_a long, found_b long, shingles binary")
-    # Where an id comes back with other texts, only the text of this class counts.
-    return rows.where("found_a = doc.set_a and found_b = doc.set_b").select("doc.set", "doc.n", "shingles")
+    rows = texts.join(asked, "id").select("set", "n", "set_a", "set_b", "text")
+    return map_batches(rows, _sets(percent), "set long, n long, shingles binary")
 
 
 def _single(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -201,8 +209,7 @@ def linked_documents(docs: DataFrame, percent: int = 80, id_col: str = "doc_id",
     ``percent`` must be above 50.
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
-    made = add_text_columns(texts, "text", _summaries, "n long, set_a long, set_b long")
-    made = stored(made.select("doc.id", "n", "set_a", "set_b"), "set-sizes")
+    made = stored(map_batches(texts, _summaries, "id long, n long, set_a long, set_b long"), "set-sizes")
 
     # Equal sets are one class.
     classes = made.where("n > 0").groupBy("set_a", "set_b").agg(F.first("n").alias("n"), F.min("id").alias("id")).where("id is not null")

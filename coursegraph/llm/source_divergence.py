@@ -24,7 +24,7 @@ from coursegraph.llm.text_arrays import mix, slices, text_groups
 # A term is a run of ASCII letters and characters beyond ASCII, whose bytes in UTF-8 are all 128 or more.
 TERM_BYTES = np.array([65 <= b <= 90 or 97 <= b <= 122 or b >= 128 for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
-TEXT_BYTES = 16_000_000  # a task counts terms over about this much text before they are shuffled
+TEXT_BYTES = 4_000_000  # a task counts terms over about this much text before they are shuffled
 SCALE = 1_000_000_000  # shares are whole numbers of this fraction
 
 
