@@ -61,12 +61,12 @@ class WordEncoder:
         return struct.pack(f"<{len(ids)}{'H' if self.width == 2 else 'I'}", *ids)
 
     def _learn(self, parts: set[bytes]) -> None:
-        # The model alone encodes plain letters: the steps before it leave them as they are.
+        # The model alone encodes plain letters: the steps before it only turn them to lower case.
         pieces, pack, known = self.tokenizer.model.tokenize, self.pack, self.known
         others = []
         for part in parts:
             if part.isalpha():  # of bytes, only ASCII letters are
-                known[part] = pack([t.id for t in pieces(part.decode())])
+                known[part] = pack([t.id for t in pieces(part.lower().decode())])
             else:
                 others.append(part)
         for i in range(0, len(others), 10_000):
@@ -77,14 +77,15 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of UTF-8 texts as little-endian integers of ``width`` bytes."""
         known = self.known
-        split = [text.lower().split() for text in texts]
+        # Words keep their case: marks join some capitals and small letters in different ways.
+        split = [text.split() for text in texts]
         if len(known) > KNOWN_WORDS:
             known.clear()
         parts, stems = set(), {}
         for word in set().union(*split):
             if word not in known:
                 stem = word.rstrip(MARKS)
-                if stem != word and (stem.isalpha() or stem.decode().isalpha()):
+                if stem != word and (stem.isalpha() or stem.decode().lower().isalpha()):  # some capitals become a letter and a mark
                     stems[word] = stem
                     parts.update((stem, word[len(stem):]))
                 else:
