@@ -12,7 +12,7 @@ from coursegraph.llm.line_quality import fit_on_labels, judge
 from coursegraph.llm.mixing import mix_sources
 from coursegraph.llm.near_duplicates import near_duplicates
 from coursegraph.llm.periodic_runs import periodic_runs
-from coursegraph.llm.pieces import Vocabulary, decode, encode
+from coursegraph.llm.pieces import Vocabulary, encode
 from coursegraph.llm.repeated_text import remove_repeats
 from coursegraph.llm.shingle_join import linked_documents
 from coursegraph.llm.source_divergence import source_divergence
@@ -57,7 +57,7 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encode_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     vocabulary = Vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    decoded = decode(encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    decoded = encode(docs.select("doc_id", "text"), vocabulary, decoded=True)
     same = F.col("decoded") == F.coalesce("doc.text", F.lit(""))
     return decoded.select("doc.doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("round_trip"))
 

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -25,9 +26,10 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from coursegraph.llm.tables import map_batches, small, stored
 from coursegraph.llm.text_arrays import Texts, text_groups
 
-# The most frequent parts, at most this many, are sent to all tasks (some 20 bytes each); texts with other
+# The most frequent parts, at most this many, are sent to all tasks (some 25 bytes each); texts with other
 # parts get those joined to them.
 FREQUENT_PARTS = 3_000_000
+ROWS = 500  # texts that are put together at a time
 BLOCK = 256  # characters of a long part that substrings are taken from at a time
 
 
@@ -138,8 +140,9 @@ class PartTable:
         order = np.argsort(hashes)
         offsets = np.asarray(ids.offsets, np.int64)
         self.hashes = hashes[order]
-        self.first, self.count = offsets[:-1][order], np.diff(offsets)[order].astype(np.int32)
-        self.ids = np.asarray(ids.values, np.int32)
+        self.first, self.count = offsets[:-1][order].astype(np.uint32), np.diff(offsets)[order].astype(np.uint32)
+        values = np.asarray(ids.values, np.int32)
+        self.ids = values.astype(np.min_scalar_type(int(values.max()))) if len(values) else values
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Row of each hash, or -1."""
@@ -150,7 +153,7 @@ class PartTable:
 
     def put(self, rows: np.ndarray, out: np.ndarray, places: np.ndarray) -> None:
         """Write the ids of ``rows`` to ``out``, each from its place on."""
-        count = self.count[rows]
+        count = self.count[rows].astype(np.int64)
         step = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
         out[step + np.repeat(places, count)] = self.ids[step + np.repeat(self.first[rows], count)]
 
@@ -170,26 +173,34 @@ def _flat_ids(texts: Texts, joined: np.ndarray, tables: list[PartTable]) -> tupl
     return out, np.concatenate([[0], np.cumsum(np.bincount(owner, count, texts.n))]).astype(np.int32)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+def _as_read(texts: pa.Array) -> pa.Array:
+    """Texts as the model reads them: its own mark for a space is one, and a space comes first."""
+    texts = pc.replace_substring(pc.fill_null(texts, ""), "\u2581", " ")
+    return pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``doc`` (the input row) and ``ids``, as the model's own library encodes the text.
 
     Null and empty texts have no ids. Characters outside the vocabulary become
     the ids of their bytes. Every row is encoded by itself, repeated or not.
+    With ``decoded``, the text that the ids stand for is returned too, as
+    ``decode`` gives it, without a second pass over the rows.
     """
     text = F.replace(F.coalesce(F.col(f"`{text_col}`"), F.lit("")), F.lit("\u2581"), F.lit(" "))
-    text = F.when(text != "", F.concat(F.lit(" "), text)).otherwise("")  # the model puts a space before the text
+    text = F.when(text != "", F.concat(F.lit(" "), text)).otherwise("").alias("text")  # the model puts a space before the text
     doc = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
-    held, joined = docs.select(doc, text.alias("text")), vocabulary.joined
+    held, joined, place = docs.select(doc), vocabulary.joined, docs.columns.index(text_col)
 
     def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for _, texts in text_groups(batch.column(0), 3_000_000):
+            for _, texts in text_groups(batch.column(0)):
                 starts, ends, _ = parts_of(texts, joined)
                 _, first, n = np.unique(texts.hashes(starts, ends), return_index=True, return_counts=True)
                 data, edges = texts.data.tobytes(), zip(starts[first].tolist(), ends[first].tolist(), strict=True)
                 yield {"part": [data[a:b].decode("utf-8", "replace") for a, b in edges], "n": n}
 
-    counted = map_batches(held.select("text"), count_parts, "part string, n long")
+    counted = map_batches(docs.select(text), count_parts, "part string, n long")
     known = stored(encode_parts(counted.groupBy("part").agg(F.sum("n").alias("n")), vocabulary), "parts")
     many = known.count() > FREQUENT_PARTS
     frequent = (known.orderBy(F.col("n").desc(), "part").limit(FREQUENT_PARTS) if many else known).select("hash", "ids")
@@ -208,50 +219,58 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> D
 
     others = F.lit(None).cast("array<struct<hash: long, ids: array<int>>>").alias("others")
     if many:
-        held = held.withColumn("row", F.xxhash64("text"))
-        asked = map_batches(held.select("row", "text"), missing, "row long, hash long").distinct()
+        row = F.xxhash64(text).alias("row")
+        asked = map_batches(docs.select(row, text), missing, "row long, hash long").distinct()
         lists = asked.join(known.select("hash", "ids"), "hash").groupBy("row").agg(F.collect_list(F.struct("hash", "ids")).alias("others"))
-        held = held.join(small(stored(lists, "others"), 100_000), "row", "left")
+        held = docs.select(doc, row).join(small(stored(lists, "others"), 100_000), "row", "left")
         others = F.col("others")
-    held = held.select("doc", "text", others)
-    schema = StructType([held.schema["doc"], *_parse_datatype_string("ids array<int>")])
-    kind = to_arrow_schema(schema).field("ids").type
+    held = held.select("doc", others)
+    schema = StructType([held.schema["doc"], *_parse_datatype_string("ids array<int>, decoded string" if decoded else "ids array<int>")])
+    kind, decoder = to_arrow_schema(schema).field("ids").type, Decoder(vocabulary.bytes) if decoded else None
 
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, texts in text_groups(batch.column(1)):
-                tables, own = [table], batch.column(2).slice(row, texts.n).flatten()
+        for some in (batch.slice(start, ROWS) for batch in batches for start in range(0, batch.num_rows, ROWS)):
+            for row, texts in text_groups(_as_read(some.column(0).flatten()[place])):
+                tables, own = [table], some.column(1).slice(row, texts.n).flatten()
                 if len(own):
                     hashes, ids = own.flatten()
                     tables.append(PartTable(hashes.to_numpy(), ids))
                 ids, begins = _flat_ids(texts, joined, tables)
-                ids = pa.ListArray.from_arrays(pa.array(begins), pa.array(ids)).cast(kind)
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, texts.n), ids], names=["doc", "ids"])
+                ids = pa.ListArray.from_arrays(pa.array(begins), pa.array(ids))
+                columns = [some.column(0).slice(row, texts.n), ids.cast(kind)]
+                yield pa.RecordBatch.from_arrays([*columns, decoder.texts(ids)] if decoder else columns, names=schema.names)
 
     return held.mapInArrow(put_together, schema)
 
 
+class Decoder:
+    """Puts texts together from what each id stands for."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.sizes = np.array([len(p) for p in pieces])
+        self.firsts, self.data = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(pieces), np.uint8)
+
+    def texts(self, lists: pa.Array) -> pa.Array:
+        texts = []
+        for ids in lists:
+            if not ids.is_valid:
+                texts.append(None)
+                continue
+            ids = ids.values.to_numpy(zero_copy_only=False)
+            size = self.sizes[ids]
+            at = np.arange(int(size.sum())) + np.repeat(self.firsts[ids] - np.cumsum(size) + size, size)
+            texts.append(self.data[at].tobytes()[1:].decode("utf-8", "replace"))
+        return pa.array(texts, pa.string())
+
+
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> DataFrame:
     """The columns of ``encoded`` and the ``decoded`` text of its ids; null ids give null."""
-    pieces = vocabulary.bytes
+    decoder = Decoder(vocabulary.bytes)
     schema = StructType([*encoded.schema, *_parse_datatype_string("decoded string")])
     place = encoded.columns.index(ids_col)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = np.array([len(p) for p in pieces])
-        firsts, data = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(pieces), np.uint8)
-        for batch in batches:
-            for start in range(0, batch.num_rows, 200):
-                some = batch.slice(start, 200)
-                texts = []
-                for ids in some.column(place):
-                    if not ids.is_valid:
-                        texts.append(None)
-                        continue
-                    ids = ids.values.to_numpy(zero_copy_only=False)
-                    size = sizes[ids]
-                    at = np.arange(int(size.sum())) + np.repeat(firsts[ids] - np.cumsum(size) + size, size)
-                    texts.append(data[at].tobytes()[1:].decode("utf-8", "replace"))
-                yield pa.RecordBatch.from_arrays([*some.columns, pa.array(texts, pa.string())], names=schema.names)
+        for some in (batch.slice(start, ROWS) for batch in batches for start in range(0, batch.num_rows, ROWS)):
+            yield pa.RecordBatch.from_arrays([*some.columns, decoder.texts(some.column(place))], names=schema.names)
 
     return encoded.mapInArrow(work, schema)

@@ -29,6 +29,8 @@ def test_same_ids_as_the_library(spark, monkeypatch, frequent):
         assert row.ids == library.encode(row.text or ""), row.text
         assert row.decoded == (row.text or "")
     assert got.count() == len(texts) + 3
+    at_once = pieces.encode(docs, vocabulary, decoded=True).where("decoded = coalesce(doc.text, '')")
+    assert at_once.count() == len(texts) + 3
     assert pieces.encode(docs.limit(0), vocabulary).count() == 0
 
 
