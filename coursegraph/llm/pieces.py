@@ -138,12 +138,14 @@ class PartTable:
 
     def __init__(self, hashes: np.ndarray, ids: pa.ListArray):
         order = np.argsort(hashes)
-        offsets = np.asarray(ids.offsets, np.int64)
-        self.hashes = hashes[order]
-        self.first, self.count = offsets[:-1][order].astype(np.uint32), np.diff(offsets)[order].astype(np.uint32)
+        self.hashes, ids = hashes[order], ids.take(pa.array(order))
+        self.offsets = np.asarray(ids.offsets).astype(np.uint32)
         values = np.asarray(ids.values, np.int32)
         self.ids = values.astype(np.min_scalar_type(int(values.max()))) if len(values) else values
 
+    def count(self, rows: np.ndarray) -> np.ndarray:
+        return self.offsets[rows + 1].astype(np.int64) - self.offsets[rows]
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Row of each hash, or -1."""
         if not len(self.hashes):
@@ -153,9 +155,9 @@ class PartTable:
 
     def put(self, rows: np.ndarray, out: np.ndarray, places: np.ndarray) -> None:
         """Write the ids of ``rows`` to ``out``, each from its place on."""
-        count = self.count[rows].astype(np.int64)
+        count = self.count(rows)
         step = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
-        out[step + np.repeat(places, count)] = self.ids[step + np.repeat(self.first[rows], count)]
+        out[step + np.repeat(places, count)] = self.ids[step + np.repeat(self.offsets[rows], count)]
 
 
 def _flat_ids(texts: Texts, joined: np.ndarray, tables: list[PartTable]) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +167,7 @@ def _flat_ids(texts: Texts, joined: np.ndarray, tables: list[PartTable]) -> tupl
     found = [table.find(hashes) for table in tables]
     count = np.zeros(len(hashes), np.int64)
     for table, rows in zip(tables, found, strict=True):
-        count[rows >= 0] = table.count[rows[rows >= 0]]
+        count[rows >= 0] = table.count(rows[rows >= 0])
     places = np.cumsum(count) - count
     out = np.zeros(int(count.sum()), np.int32)
     for table, rows in zip(tables, found, strict=True):
@@ -205,8 +207,10 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", deco
     many = known.count() > FREQUENT_PARTS
     frequent = (known.orderBy(F.col("n").desc(), "part").limit(FREQUENT_PARTS) if many else known).select("hash", "ids")
     frequent = frequent.toArrow().combine_chunks().to_batches()
-    table = PartTable(frequent[0].column(0).to_numpy() if frequent else np.zeros(0, np.int64),
-                      frequent[0].column(1) if frequent else pa.array([], pa.list_(pa.int32())))
+    # A broadcast variable is held once by each worker; a table inside the function would be held twice.
+    shared = docs.sparkSession.sparkContext.broadcast(
+        PartTable(frequent[0].column(0).to_numpy() if frequent else np.zeros(0, np.int64),
+                  frequent[0].column(1) if frequent else pa.array([], pa.list_(pa.int32()))))
 
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
@@ -214,7 +218,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", deco
             for row, texts in text_groups(batch.column(1)):
                 starts, ends, owner = parts_of(texts, joined)
                 hashes = texts.hashes(starts, ends).view(np.int64)
-                new = table.find(hashes) < 0
+                new = shared.value.find(hashes) < 0
                 yield {"row": rows[row + owner[new]], "hash": hashes[new]}
 
     others = F.lit(None).cast("array<struct<hash: long, ids: array<int>>>").alias("others")
@@ -231,7 +235,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", deco
     def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (batch.slice(start, ROWS) for batch in batches for start in range(0, batch.num_rows, ROWS)):
             for row, texts in text_groups(_as_read(some.column(0).flatten()[place])):
-                tables, own = [table], some.column(1).slice(row, texts.n).flatten()
+                tables, own = [shared.value], some.column(1).slice(row, texts.n).flatten()
                 if len(own):
                     hashes, ids = own.flatten()
                     tables.append(PartTable(hashes.to_numpy(), ids))
