@@ -4,7 +4,7 @@ Every block element of a page is hashed together with all it contains. Spark
 counts on how many different pages of a host each hash occurs; subtrees that
 recur on many of them are the site's template and are deleted. On hosts with
 few pages, and for parts that change from page to page, element names and
-class words tell menus, adverts, forms and comments apart from the article.
+class names tell menus, adverts, forms and comments apart from the article.
 """
 
 from __future__ import annotations
@@ -33,12 +33,14 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
           "td", "th", "br", "img", "wbr"}
 # Elements that are never part of the article.
 FURNITURE = {"head", "nav", "footer", "aside", "form", "menu", "dialog", "button", "select", "object", "canvas"}
-# Class, id or role words that mark page furniture.
+# Class, id or role names that mark page furniture. Outside the article one of them within a longer name is enough
+# (cookie-notice); inside it only the whole name counts, as related-work or search-algorithms may be its sections.
 FURNITURE_WORDS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                    "complementary", "contentinfo", "cookie", "cookies", "footer", "masthead", "menu", "nav", "navbar",
                    "navigation", "newsletter", "notice", "popup", "promo", "related", "search", "share", "sharing",
-                   "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
-ARTICLE = {"article", "main"}
+                   "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
+                   "comment-list", "comments-area", "comments-list", "comments-section", "reader-comments", "user-comments"}
+ARTICLE = {"article": 1, "main": 2}  # where a page has several, the text is in the highest
 # The article's own frame and running text may recur, as in short paragraphs, and are never taken for template.
 KEPT = {"html", "body", "article", "main", "p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "li", "tr"}
 
@@ -46,7 +48,7 @@ KEPT = {"html", "body", "article", "main", "p", "h1", "h2", "h3", "h4", "h5", "h
 class Element:
     __slots__ = ("name", "furniture", "article", "first", "hasher")
 
-    def __init__(self, name: str, furniture: bool, article: bool, first: int):
+    def __init__(self, name: str, furniture: bool, article: int, first: int):
         self.name, self.furniture, self.article, self.first = name, furniture, article, first
         self.hasher = blake2b(name.encode(), digest_size=8) if name not in INLINE else None
 
@@ -55,10 +57,10 @@ class Page:
     """One parsed page: text ``blocks`` and, for every hashed ``subtree``, the blocks it spans."""
 
     def __init__(self, html: str):
-        self.blocks: list[tuple[str, bool, bool]] = []  # text, in an article, in page furniture
+        self.blocks: list[tuple[str, int, bool]] = []  # text, kind of article it is in (0: none), in page furniture
         self.subtrees: list[tuple[int, int, int]] = []  # hash, first block, last block + 1
         self._text: list[str] = []
-        self._open: list[Element] = [Element("html", False, False, 0)]
+        self._open: list[Element] = [Element("html", False, 0, 0)]
         at = 0
         for token in TOKEN.finditer(html):
             if token.start() > at:
@@ -101,9 +103,11 @@ class Page:
         outer = self._open[-1]
         furniture = outer.furniture or name in FURNITURE or name == "header" and not outer.article
         if not furniture and attributes and name not in ("html", "body"):
-            words = {w for m in NAMES.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-            furniture = not words.isdisjoint(FURNITURE_WORDS)
-        self._open.append(Element(name, furniture, outer.article or name in ARTICLE, len(self.blocks)))
+            names = {n for m in NAMES.finditer(attributes) for n in (m[1] or m[2] or m[3] or "").lower().split()}
+            if not outer.article and name not in ARTICLE:
+                names |= {w for n in names for w in re.split(r"[_-]+", n)}
+            furniture = not names.isdisjoint(FURNITURE_WORDS)
+        self._open.append(Element(name, furniture, max(outer.article, ARTICLE.get(name, 0)), len(self.blocks)))
 
     def _end_paragraph(self, name: str) -> None:
         """A block element ends an open paragraph, and a list item or row the one before it."""
@@ -139,8 +143,8 @@ class Page:
         for digest, first, last in self.subtrees:
             if digest in template:
                 keep[first:last] = [False] * (last - first)
-        marked = any(k and inside for k, (_, inside, _) in zip(keep, self.blocks, strict=True))
-        return "\n\n".join(text for k, (text, inside, _) in zip(keep, self.blocks, strict=True) if k and (inside or not marked))
+        best = max((inside for k, (_, inside, _) in zip(keep, self.blocks, strict=True) if k), default=0)
+        return "\n\n".join(text for k, (text, inside, _) in zip(keep, self.blocks, strict=True) if k and inside == best)
 
 
 def _subtree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -169,8 +173,9 @@ def main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.05, id
               html_col: str = "html") -> DataFrame:
     """Main text of every page: ``page_id``, ``url``, ``text`` (empty if there is none) and ``n_chars``.
 
-    A subtree is template if at least ``min_pages`` pages of its host, and
-    ``min_share`` of them, have it. Pages with the same text count once, so
+    A subtree is template if at least ``min_pages`` pages of its host have it,
+    and ``min_share`` of them or, on large hosts, the square root of their
+    number: a notice that takes turns with many others is still found. Pages with the same text count once, so
     copies of an article do not make it a template. Null html gives empty
     text; pages without a url share the null host. Rows that repeat a page id
     each give a row and are read with the templates of both.
@@ -182,7 +187,7 @@ def main_text(pages: DataFrame, min_pages: int = 10, min_share: float = 0.05, id
                               "row long, host string, digest long, content long"), "subtrees")
     n_pages = rows.select("host", "content").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     templates = (rows.select("host", "digest", "content").distinct().groupBy("host", "digest").agg(F.count(F.lit(1)).alias("n"))
-                 .where(F.col("n") >= min_pages).join(n_pages, "host").where(F.col("n") >= F.col("pages") * min_share)
+                 .where(F.col("n") >= min_pages).join(n_pages, "host").where(F.col("n") >= F.least(F.col("pages") * min_share, F.sqrt("pages")))
                  .select("host", "digest"))
     per_page = stored(rows.join(templates, ["host", "digest"]).groupBy("row").agg(F.collect_set("digest").alias("template")),
                       "templates")

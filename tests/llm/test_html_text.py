@@ -12,6 +12,17 @@ def test_furniture_and_blocks():
     assert Page(page).text(set()) == "A & B\n\nOne line\n\nTwo <3 x\n\ni\n\nj\n\na < b"
 
 
+def test_sections_of_an_article_are_kept_whatever_their_class_names_hold():
+    page = """<div class="search-box">Find</div><article><section class="related-work"><p>Others</section>
+    <div class="wide search-algorithms"><p>Trees</div><div class="wide related"><p>Read on</div><div id=comment-list><p>Nice!</div></article>"""
+    assert Page(page).text(set()) == "Others\n\nTrees"
+
+
+def test_teasers_beside_the_main_text():
+    assert Page("<article><p>Teaser</article><main><p>Intro<article><p>Story</article></main><article>More</article>").text(set()) == "Intro\n\nStory"
+    assert Page("<article><p>One</article><main></main>").text(set()) == "One"
+
+
 def test_odd_markup():
     assert Page("").text(set()) == ""
     assert Page("plain text").text(set()) == "plain text"
@@ -38,3 +49,9 @@ def test_template_of_a_host_is_removed(spark):
     assert text[205] == "Best site since 1999\n\nsame story\n\nOf."  # copies of one page are no template
     assert text[300] == "" and text[301] == "t" and text[None] == "n"
     assert main_text(pages.limit(0)).count() == 0
+
+
+def test_notices_that_take_turns_on_a_large_host_are_removed(spark):
+    rows = [(i, "https://host.example.com/", f"<div class=x>Notice {i % 40}</div><p>story {i}</p>") for i in range(2400)]
+    got = main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {(r.page_id, r.text) for r in got.collect()} == {(i, f"story {i}") for i in range(2400)}
