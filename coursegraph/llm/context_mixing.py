@@ -188,6 +188,10 @@ class Model:
         self._blocks(self.words, 0, symbols, contexts, text, scores, learn)
 
         spelled = np.flatnonzero(~known)
+        uses = owner[spelled]
+        if not learn:  # each different word is spelled once
+            _, first, which = np.unique(hashes[spelled], return_index=True, return_inverse=True)
+            spelled = spelled[first]
         size = ends[spelled] - starts[spelled] + 1
         begin = np.cumsum(size) - size
         letters = np.full(int(size.sum()), 256)
@@ -203,12 +207,15 @@ class Model:
             context = context * np.uint64(259) + previous.astype(np.uint64)
             if size_before in LETTERS:
                 contexts.append(_short(context))
-        self._blocks(self.letters, 1, letters, contexts, np.repeat(owner[spelled], size), scores, learn)
-        return scores
+        spelling = np.zeros(len(spelled))
+        self._blocks(self.letters, 1, letters, contexts, np.repeat(np.arange(len(spelled)), size), spelling, learn)
+        return scores if learn else scores + np.bincount(uses, spelling[which], texts.n)
 
     def _blocks(self, codes: Codes, kind: int, symbols: np.ndarray, contexts: list, text: np.ndarray, scores: np.ndarray, learn: bool) -> None:
         for start in range(0, len(symbols), BLOCK_TOKENS):
             part = slice(start, start + BLOCK_TOKENS)
             found = self._decide(codes, kind, symbols[part], [c[part] for c in contexts], learn)
             if not learn:
-                scores += np.bincount(text[part], found, len(scores))
+                first = text[start]  # ascending
+                sums = np.bincount(text[part] - first, found)
+                scores[first:first + len(sums)] += sums

@@ -1,8 +1,10 @@
 """Score texts with a mixing model and with plain word frequencies, both learned from a corpus.
 
-Word counts are gathered over all training texts. The mixing model learns in
-every task from the texts there; the tables of all tasks are added up slot by
-slot, so what is gathered grows with the corpus while the model does not.
+Word counts are gathered over all training texts. The mixing model learns from
+groups of texts that are dealt by a hash, always from the same start, and what
+the groups have learned is added up. So a text's score depends on the corpus
+alone and not on how Spark divides it into tasks. The model's tables have the
+same size for every corpus.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ VOCABULARY = 200_000  # frequent words that are symbols of their own
 FREQUENT = 8_000_000  # counts of the most frequent words that are sent to all tasks, 12 bytes each; others are joined
 SLOTS_PER_ROW = 4096
 GROUP_BYTES = 1_000_000
+LEARN_BYTES = 8_000_000  # training texts that one start of the model learns from, on average
 
 
 def _words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -43,10 +46,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Sum the arrays of each ``part``, which arrive in order of it."""
+    """Sum the arrays of each ``part``, which arrive in order of it and then of their group."""
     part, total = None, None
     for batch in batches:
-        for new, data in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+        for new, data in zip(batch.column(0).to_pylist(), batch.column(2), strict=True):
             values = np.frombuffer(data.as_buffer(), np.float64 if new < 0 else np.uint32)
             if new != part:
                 if part is not None:
@@ -57,20 +60,56 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield {"part": [part], "data": [total.tobytes()]}
 
 
-def learn_model(texts: DataFrame, model: Model) -> Model:
-    """Let every task learn from its share of ``texts`` (column ``text``), and add the results up."""
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Texts]]:
+    """Texts of one group at a time, some ``GROUP_BYTES`` together wherever Spark's batches begin and end."""
+    group, held, size = None, [], 0
+
+    def texts() -> Texts:
+        return Texts(np.frombuffer(b"".join(held), np.uint8), np.concatenate([[0], np.cumsum([len(t) for t in held])]))
+
+    for batch in batches:
+        for new, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            if held and (new != group or size >= GROUP_BYTES):
+                yield group, texts()
+                held, size = [], 0
+            group = new
+            held.append(text.as_buffer().to_pybytes())
+            size += len(held[-1])
+    if held:
+        yield group, texts()
+
+
+def learn_model(texts: DataFrame, n_groups: int, model: Model) -> Model:
+    """Learn from each of ``n_groups`` groups of ``texts`` (columns ``key``, a hash, and ``text``) on its own, and add the results up."""
+    start = model.weights.copy()
+
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for _, group in text_groups(batch.column(0), GROUP_BYTES):
-                model.read(group, _words(group), learn=True)
-        rows = model.learned.seen.reshape(-1, SLOTS_PER_ROW)
+        seen = np.zeros_like(model.learned.seen)
+
+        def finish(group: int) -> dict:
+            learned = model.learned
+            np.add(seen, learned.seen, out=seen)
+            rest = np.concatenate([x.ravel() for x in (learned.weights, learned.visits, learned.refined)])
+            model.learned, model.weights = Learned.empty(), start.copy()
+            return {"part": [-1], "group": [group], "data": [rest.tobytes()]}
+
+        group = None
+        for new, some in _stretches(batches):
+            if group is not None and new != group:
+                yield finish(group)
+            group = new
+            model.read(some, _words(some), learn=True)
+        if group is None:
+            return
+        yield finish(group)
+        rows = seen.reshape(-1, SLOTS_PER_ROW)
         full = np.flatnonzero(rows.any(axis=1))
         for i in range(0, len(full), 100):
-            yield {"part": full[i:i + 100], "data": [rows[k].tobytes() for k in full[i:i + 100]]}
-        rest = np.concatenate([x.ravel() for x in (model.learned.weights, model.learned.visits, model.learned.refined)])
-        yield {"part": [-1], "data": [rest.tobytes()]}
+            yield {"part": full[i:i + 100], "group": np.zeros(len(full[i:i + 100]), int), "data": [rows[k].tobytes() for k in full[i:i + 100]]}
 
-    parts = map_batches(texts.select("text"), learn, "part int, data binary").repartition("part").sortWithinPartitions("part")
+    dealt = texts.select(F.pmod("key", F.lit(n_groups)).alias("group"), "key", "text").repartition("group").sortWithinPartitions("group", "key")
+    parts = map_batches(dealt.select("group", "text"), learn, "part int, group long, data binary")
+    parts = parts.repartition("part").sortWithinPartitions("part", "group")
     learned = Learned.empty()
     seen = learned.seen.reshape(-1, SLOTS_PER_ROW)
     # At most one row for each stretch of the tables, whatever the corpus.
@@ -85,7 +124,7 @@ def learn_model(texts: DataFrame, model: Model) -> Model:
     return model
 
 
-def score_texts(docs: DataFrame, held_out: F.Column, text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, held_out: F.Column, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Log10 probability of every text, learned from the texts that are not ``held_out``.
 
     Returns ``doc`` (the input row), ``held_out``, ``n_tokens`` (words and one
@@ -96,14 +135,18 @@ def score_texts(docs: DataFrame, held_out: F.Column, text_col: str = "text") ->
     all words that the training texts lack are one outcome. Letters A-Z count as
     lower case. Null texts are empty: they have only their end. A null
     ``held_out`` counts as false, and repeated rows all count. Words are told
-    apart by a 64-bit hash.
+    apart by a 64-bit hash. ``id_col`` helps to deal the training texts into
+    groups, so that copies of a text do not all meet in one; ids may be null
+    or repeated.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    training = docs.where(~F.coalesce(held_out, F.lit(False))).select(text.alias("text"))
-    counts = stored(map_batches(training, _count, "letter boolean, key long, n long").groupBy("letter", "key").agg(F.sum("n").alias("n")),
+    training = docs.where(~F.coalesce(held_out, F.lit(False))).select(
+        F.xxhash64(F.col(f"`{id_col}`"), text).alias("key"), text.alias("text"))
+    counts = stored(map_batches(training.select("text"), _count, "letter boolean, key long, n long").groupBy("letter", "key").agg(F.sum("n").alias("n")),
                     "word-counts")
     words = counts.where("not letter")
-    n_texts, (distinct, n_words) = training.count(), words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    n_texts, n_bytes = training.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    distinct, n_words = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     train_tokens = n_words + n_texts
     choices = np.log10(train_tokens + distinct + (n_texts > 0) + 1)
 
@@ -118,7 +161,7 @@ def score_texts(docs: DataFrame, held_out: F.Column, text_col: str = "text") ->
     others = n_words - int(n.sum()) + words.where("n = 1").count()
     byte_counts = np.zeros(256, np.int64)
     byte_counts[letters] = n_letters
-    model = learn_model(training, Model(vocabulary.view(np.uint64), n, others, n_texts, byte_counts))
+    model = learn_model(training, 1 + n_bytes // LEARN_BYTES, Model(vocabulary.view(np.uint64), n, others, n_texts, byte_counts))
 
     keys, n = table(by_count.limit(FREQUENT) if distinct > FREQUENT else words)
     order = np.argsort(keys)

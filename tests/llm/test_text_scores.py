@@ -65,6 +65,18 @@ def test_score_is_the_same_however_many_words_are_joined(spark, monkeypatch):
     assert found[0] == pytest.approx(found[1])
 
 
+def test_scores_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr(text_scores, "LEARN_BYTES", 9_000)
+    monkeypatch.setattr(text_scores, "GROUP_BYTES", 2_000)
+    texts = sentences(random.Random(8), 400)
+    rows = [(i if i % 9 else None, t) for i, t in enumerate(texts)] + [(1, texts[1])] * 3 + [(2, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [sorted((r.doc.text or "", r.score) for r in text_scores.score_texts(docs.repartition(n), F.col("doc_id") % 5 == 3).collect())
+             for n in (1, 8)]
+    assert [t for t, _ in found[0]] == [t for t, _ in found[1]]
+    assert [x for _, x in found[0]] == pytest.approx([x for _, x in found[1]], rel=1e-6)
+
+
 def test_no_training_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     rows = text_scores.score_texts(docs, F.lit(True)).collect()
