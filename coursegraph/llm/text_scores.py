@@ -50,7 +50,8 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     part, total = None, None
     for batch in batches:
         for new, data in zip(batch.column(0).to_pylist(), batch.column(2), strict=True):
-            values = np.frombuffer(data.as_buffer(), np.float64 if new < 0 else np.uint32)
+            data = data.as_buffer()
+            values = np.frombuffer(data) if new < 0 else np.frombuffer(data, f"u{data.size // SLOTS_PER_ROW}").astype(np.uint32)
             if new != part:
                 if part is not None:
                     yield {"part": [part], "data": [total.tobytes()]}
@@ -81,9 +82,10 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Texts]]
 
 def learn_model(texts: DataFrame, n_groups: int, model: Model) -> Model:
     """Learn from each of ``n_groups`` groups of ``texts`` (columns ``key``, a hash, and ``text``) on its own, and add the results up."""
-    start = model.weights.copy()
+    start, model.learned = model.weights.copy(), None  # the empty tables are made by the tasks, not sent to them
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        model.learned, model.weights = Learned.empty(), start.copy()
         seen = np.zeros_like(model.learned.seen)
 
         def finish(group: int) -> dict:
@@ -105,7 +107,8 @@ def learn_model(texts: DataFrame, n_groups: int, model: Model) -> Model:
         rows = seen.reshape(-1, SLOTS_PER_ROW)
         full = np.flatnonzero(rows.any(axis=1))
         for i in range(0, len(full), 100):
-            yield {"part": full[i:i + 100], "group": np.zeros(len(full[i:i + 100]), int), "data": [rows[k].tobytes() for k in full[i:i + 100]]}
+            yield {"part": full[i:i + 100], "group": np.zeros(len(full[i:i + 100]), int),
+                   "data": [rows[k].astype(np.min_scalar_type(rows[k].max())).tobytes() for k in full[i:i + 100]]}
 
     dealt = texts.select(F.pmod("key", F.lit(n_groups)).alias("group"), "key", "text").repartition("group").sortWithinPartitions("group", "key")
     parts = map_batches(dealt.select("group", "text"), learn, "part int, group long, data binary")
