@@ -70,7 +70,8 @@ def parts_of(texts: Texts, joined: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     if not len(texts.data):
         return (np.zeros(0, int),) * 3
     cut = np.ones(len(texts.data), bool)
-    cut[1:] = ~joined[texts.data[:-1], texts.data[1:]]
+    pairs = texts.data[:-1].astype(np.uint16) * np.uint16(256) + texts.data[1:]
+    cut[1:] = ~joined.ravel().take(pairs)
     inner = texts.offsets[1:-1]
     cut[inner[inner < len(cut)]] = True
     starts = np.flatnonzero(cut)
@@ -251,20 +252,18 @@ class Decoder:
     """Puts texts together from what each id stands for."""
 
     def __init__(self, pieces: list[bytes]):
-        self.sizes = np.array([len(p) for p in pieces])
-        self.firsts, self.data = np.cumsum(self.sizes) - self.sizes, np.frombuffer(b"".join(pieces), np.uint8)
+        self.pieces = pa.array(pieces, pa.binary())
 
     def texts(self, lists: pa.Array) -> pa.Array:
-        texts = []
-        for ids in lists:
-            if not ids.is_valid:
-                texts.append(None)
-                continue
-            ids = ids.values.to_numpy(zero_copy_only=False)
-            size = self.sizes[ids]
-            at = np.arange(int(size.sum())) + np.repeat(self.firsts[ids] - np.cumsum(size) + size, size)
-            texts.append(self.data[at].tobytes()[1:].decode("utf-8", "replace"))
-        return pa.array(texts, pa.string())
+        ids = lists.flatten()  # without the values of null lists
+        sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        pieces = pa.ListArray.from_arrays(offsets, self.pieces.take(ids))
+        joined = pc.if_else(lists.is_valid(), pc.binary_join(pieces, b""), None)
+        try:
+            return pc.utf8_slice_codeunits(joined.cast(pa.string()), 1)  # without the first space
+        except pa.ArrowInvalid:  # ids that end inside a character
+            return pa.array([None if t is None else t[1:].decode("utf-8", "replace") for t in joined.to_pylist()], pa.string())
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> DataFrame:

@@ -39,3 +39,11 @@ def test_the_models_own_space_mark_reads_as_a_space(spark):
     docs = spark.createDataFrame([("a▁b",)], "text string")
     row = pieces.decode(pieces.encode(docs, vocabulary), vocabulary).first()
     assert row.ids == SentencePieceProcessor(model_file=MODEL).encode("a▁b") and row.decoded == "a b"
+
+
+def test_decoding_ids_that_no_text_has(spark):
+    vocabulary = pieces.Vocabulary(MODEL)
+    half = vocabulary.byte_ids["é".encode()[0]]
+    space = vocabulary.pieces[" "]
+    lists = spark.createDataFrame([(1, [space, half]), (2, None), (3, []), (4, [space, vocabulary.pieces["a"]])], "n int, ids array<int>")
+    assert {r.n: r.decoded for r in pieces.decode(lists, vocabulary).collect()} == {1: "\ufffd", 2: None, 3: "", 4: "a"}
