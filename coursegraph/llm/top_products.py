@@ -4,7 +4,8 @@ Vectors are dealt into blocks. In a block, every dimension has a list of the
 vectors sorted by that component. A query reads all lists in step, from the
 end that its own sign favours, and scores each vector when it first appears.
 No unread vector can score more than the sum of the next unread components,
-so reading stops as soon as that bound falls below the query's k-th result.
+so reading stops as soon as that bound falls below the query's k-th result, or
+when every vector has appeared.
 Each block gives at most k results a query; the best k of these are exact.
 """
 
@@ -28,13 +29,19 @@ def quantized(df: DataFrame, id_col: str, vec_col: str, scale: int) -> DataFrame
             .select(F.col(id_col).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v * scale)).alias("x")))
 
 
+def exact_type(*matrices: np.ndarray) -> type:
+    """The fastest number type in which products of rows of two whole-number matrices come out exact."""
+    most = float(matrices[0].shape[1]) * np.prod([float(np.abs(m).max(initial=0)) for m in matrices])
+    return np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
+
+
 class SortedLists:
     """One block of vectors with a sorted list per dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         by_id = np.argsort(ids, kind="stable")  # so that a smaller row number means a smaller id
         self.ids, self.vectors = ids[by_id], vectors[by_id]
-        self.order = np.argsort(self.vectors, axis=0, kind="stable").astype(np.int32)
+        self.order = np.argsort(self.vectors, axis=0, kind="stable")
         self.values = np.take_along_axis(self.vectors, self.order, axis=0)
 
     def top(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,11 +60,14 @@ class SortedLists:
             seen[self.order[start:end, down]] = True
             new = np.flatnonzero(seen & unread)
             unread[new] = False
-            rows = np.concatenate([rows, new])
-            scores = np.concatenate([scores, self.vectors[new] @ query])
+            found = self.vectors[new] @ query
+            if len(scores) == k:  # most vectors cannot enter the k best and need no sorting
+                good = found >= scores[-1]
+                new, found = new[good], found[good]
+            rows, scores = np.concatenate([rows, new]), np.concatenate([scores, found.astype(np.int64)])
             best = np.lexsort((rows, -scores))[:k]
             rows, scores = rows[best], scores[best]
-            if end == n:
+            if end == n or not unread.any():
                 break
             bound = self.values[n - end - 1, up] @ query[up] + self.values[end, down] @ query[down]
             if len(scores) == k and scores[-1] > bound:
@@ -79,9 +89,12 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     Both tables have ``id`` (long) and ``x`` (array of long); a shorter vector
     counts as ending in zeros. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and
     ``score``; ties go to the smaller id, and a query with fewer than k
-    candidates gets all of them. Repeated vectors each take a rank; empty
-    tables give no rows. Components up to 2**28 keep scores inside a long.
+    candidates gets all of them. Repeated vectors each take a rank. Queries that
+    share an id but not a vector get a list each, under the same id; repeated
+    queries get one. Empty tables give no rows. Components up to 2**28 keep scores
+    inside a long.
     """
+    queries = queries.select("id", "x", F.xxhash64("x").alias("asked")).distinct()
     n_vectors, n_queries = vectors.count(), queries.count()
     blocks = max(1, -(-n_vectors // VECTORS_PER_BLOCK))
     query_blocks = max(1, -(-n_queries // QUERIES_PER_BLOCK))
@@ -89,7 +102,7 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     def every(n: int) -> F.Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
-    left = queries.select("id", "x", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("query_block"),
+    left = queries.select("id", "x", "asked", F.pmod(F.xxhash64("id"), F.lit(query_blocks)).cast("int").alias("query_block"),
                           every(blocks).alias("block"))
     right = vectors.select("id", "x", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"),
                            every(query_blocks).alias("query_block"))
@@ -98,14 +111,16 @@ def top_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
         found = []
         if len(asked) and len(held):
             width = max(map(len, [*held["x"], *asked["x"]]))
-            lists = SortedLists(held["id"].to_numpy(), _matrix(held["x"], width))
-            for query_id, x in zip(asked["id"], _matrix(asked["x"], width), strict=True):
+            vectors, wanted = _matrix(held["x"], width), _matrix(asked["x"], width)
+            number = exact_type(vectors, wanted)
+            lists = SortedLists(held["id"].to_numpy(), vectors.astype(number))
+            for query_id, query, x in zip(asked["id"], asked["asked"], wanted.astype(number), strict=True):
                 ids, scores = lists.top(query_id, x, k)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids, "score": scores}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+                found.append(np.column_stack([np.full(len(ids), query_id), np.full(len(ids), query), ids, scores]))
+        return pd.DataFrame(np.concatenate(found) if found else np.empty((0, 4), np.int64), columns=["query_id", "asked", "vec_id", "score"])
 
     found = left.groupBy("block", "query_block").cogroup(right.groupBy("block", "query_block")).applyInPandas(
-        search, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+        search, "query_id long, asked long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "asked").orderBy(F.col("score").desc(), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

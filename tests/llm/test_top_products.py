@@ -43,3 +43,17 @@ def test_bad_vectors_take_no_part(spark):
     assert [tuple(r) for r in tp.top_products(got.where("id = 0"), got, 5).orderBy("rank").collect()] == [
         (0, 1, 6, 65536), (0, 2, 5, 32512)]
     assert tp.top_products(got.limit(0), got.limit(0), 5).count() == 0
+
+
+def test_queries_that_share_an_id_get_a_list_each(spark):
+    table = spark.createDataFrame([(0, [1, 0]), (0, [0, 1]), (0, [0, 1]), (1, [5, 2]), (2, [3, 4])], "id long, x array<long>")
+    got = tp.top_products(table.where("id = 0"), table, 1)
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 1, 5), (0, 1, 2, 4)]
+
+
+def test_large_components_stay_exact(spark):
+    rng = np.random.default_rng(8)
+    for size in (2**9, 2**20, 2**28):
+        rows = [(i, rng.integers(-size, size, 6).tolist()) for i in range(80)]
+        table = spark.createDataFrame(rows, "id long, x array<long>")
+        assert set(map(tuple, tp.top_products(table.where("id < 9"), table, 4).collect())) == brute(rows[:9], rows, 4)
