@@ -19,7 +19,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SAMPLE_DOCS = 3000  # labelled documents that the model is fitted on, at most
-SAMPLE_LINES = 64  # only documents with at most so many lines serve as samples
+SAMPLE_LINES = 64  # of a longer document, a stretch of so many lines serves as its sample
 FEATURES = 9
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -151,12 +151,18 @@ def decode(content: list[float], keep: float) -> list[bool]:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
-    """Fit the labeller on at most SAMPLE_DOCS labelled documents, picked by a hash of their id."""
+    """Fit the labeller on at most SAMPLE_DOCS labelled documents, picked by a hash of their id.
+
+    A document of more than SAMPLE_LINES lines gives a stretch of so many, which starts
+    anywhere in it, so that beginnings, middles and ends all serve.
+    """
     marked = labels.where("quality is not null and doc_id is not null").select(F.col("doc_id").alias("id"), "quality")
     picked = marked.distinct().orderBy(F.xxhash64("id"), "quality").limit(SAMPLE_DOCS)
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     sample = add_text_columns(texts.join(F.broadcast(picked), "id"), "text", line_features, "lines array<double>")
-    usable = sample.where(F.size("lines").between(1, SAMPLE_LINES * FEATURES)).select("doc.id", "doc.quality", "lines")
+    start = F.pmod(F.xxhash64("doc.id", F.lit(1)), F.greatest(F.size("lines") / FEATURES - SAMPLE_LINES + 1, F.lit(1)).cast("long"))
+    stretch = F.slice("lines", (start * FEATURES + 1).cast("int"), SAMPLE_LINES * FEATURES)
+    usable = sample.where(F.size("lines") > 0).select("doc.id", "doc.quality", stretch.alias("lines"))
     # A repeated document adds nothing, and the bound holds for repeated ids too.
     rows = usable.dropDuplicates(["id", "quality"]).orderBy(F.xxhash64("id"), "quality").limit(SAMPLE_DOCS).collect()
     return fit([np.array(r.lines).reshape(-1, FEATURES) for r in rows], [int(r.quality > 0) for r in rows])

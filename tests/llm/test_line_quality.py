@@ -58,3 +58,13 @@ def test_labeller_learns_and_judges_held_out_documents(spark):
     assert not any(kept[i] for i in (900, 901, 902, 903))
     assert got.count() == len(rows) and lq.judge(docs.limit(0), weights).count() == 0
     assert lq.fit_on_labels(docs, labels.limit(0))[0] == 1.0
+
+
+def test_long_documents_serve_as_samples(spark):
+    good, bad = "the quiet river runs past the old mill and on to the sea", "A | B | C | 1 | 2 | 3"
+    rows = [(i, "\n".join([bad if i % 2 else good] * (lq.SAMPLE_LINES + 1 + 40 * i))) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(20)], "doc_id long, quality int")
+    weights = lq.fit_on_labels(docs, labels)
+    share = {r.doc_id: r.content_share for r in lq.judge(docs, weights).select("doc.doc_id", "content_share").collect()}
+    assert all(share[i] == (i % 2 == 0) for i in range(20))
