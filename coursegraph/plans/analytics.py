@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursegraph.functions.recency import EXPORT_CLOCK, recency_from_millis
+from coursegraph.operators.item_scores import best_new_items
 from coursegraph.operators.relational import spread_join
 from coursegraph.plans import graph
 from coursegraph.session import shared_dir
@@ -241,10 +242,14 @@ def co_occurrence(pairs: DataFrame, ordered: bool = False) -> DataFrame:
     """
     a = pairs.select(TENANT, "user_id", F.col("item_id").alias("item_a"))
     b = pairs.select(TENANT, "user_id", F.col("item_id").alias("item_b"))
-    cond = F.col("item_a") != F.col("item_b") if ordered else F.col("item_a") < F.col("item_b")
-    return spread_join(a, b, [TENANT, "user_id"], split_by="item_a").where(cond).groupBy(
+    counted = spread_join(a, b, [TENANT, "user_id"], split_by="item_a").where("item_a < item_b").groupBy(
         TENANT, "item_a", "item_b"
     ).agg(F.count(F.lit(1)).alias("shared_users"))
+    if not ordered:
+        return counted
+    # Each pair is counted once and turned round afterwards.
+    turned = F.array(F.struct("item_a", "item_b"), F.struct(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b")))
+    return counted.select(TENANT, "shared_users", F.inline(turned)).select(TENANT, "item_a", "item_b", "shared_users")
 
 
 def course_co_enrolment(enrolled: DataFrame) -> DataFrame:
@@ -293,15 +298,10 @@ def recommend(pairs: DataFrame, k: int = 10) -> DataFrame:
     score(u, j) = sum over i in I(u) of c(i, j), for j not in I(u); ties go to
     the smaller item id; no cap on items per user.
     """
-    co = co_occurrence(pairs, ordered=True)
-    held = pairs.select(TENANT, "user_id", F.col("item_id").alias("item_a"))
-    scores = spread_join(held, co, [TENANT, "item_a"], split_by="user_id").groupBy(
-        TENANT, "user_id", F.col("item_b").alias("item_id")
-    ).agg(
-        F.sum("shared_users").cast("long").alias("score")
-    )
-    fresh = scores.join(pairs, [TENANT, "user_id", "item_id"], "left_anti")
-    return top_k_per(fresh, [TENANT, "user_id"], [F.col("score").desc(), F.col("item_id").asc()], k)
+    shared_dir(pairs.sparkSession)
+    counts = co_occurrence(pairs, ordered=True).checkpoint(eager=True)
+    found = best_new_items(pairs, counts, k)
+    return top_k_per(found, [TENANT, "user_id"], [F.col("score").desc(), F.col("item_id").asc()], k)
 
 
 def recommend_courses(enrolled: DataFrame, k: int = 10) -> DataFrame:
@@ -470,8 +470,8 @@ def course_pagerank(nodes: dict[str, DataFrame], enrolled: DataFrame) -> DataFra
     return ranks.join(nodes["Course"].select("id"), "id", "left_semi")
 
 
-def community_labels(nodes: dict[str, DataFrame], edges: Sequence[DataFrame], iterations: int = 5) -> DataFrame:
+def community_labels(nodes: dict[str, DataFrame], edges: Sequence[DataFrame]) -> DataFrame:
     """Communities of learners and items by label propagation over enrolments and views."""
     from coursegraph.operators.graph_algorithms import label_propagation
 
-    return label_propagation(_node_ids(nodes, ["User", "Course", "Asset"]), _links(edges), iterations)
+    return label_propagation(_node_ids(nodes, ["User", "Course", "Asset"]), _links(edges))

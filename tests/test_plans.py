@@ -1,4 +1,4 @@
-"""Plan shape: filters and column lists reach the Parquet scan; no Python or Cartesian steps."""
+"""Plan shape: filters and column lists reach the Parquet scan; no row-wise Python or Cartesian steps."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def test_columns_pruned_at_scan(spark):
 
 @pytest.mark.parametrize("name", ["graph_edges", "recommend_courses", "tenant_behaviour",
                                   "check_source_quality", "course_content_history"])
-def test_no_python_or_cartesian_steps(spark, name):
+def test_no_row_wise_python_or_cartesian_steps(spark, name):
     _assert_plain(_plan(getattr(jobs, name)(spark, data("sf0.001"))))
 
 
