@@ -308,9 +308,11 @@ def graph_edges(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame
     return graph.all_edges(knowledge_graph(spark, root, as_of).edges)
 
 
-def graph_rejects(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
-    """Model rows that became no node or edge, with the reason, stored as a table."""
-    return _stored(spark, "rejects", knowledge_graph(spark, root, as_of).rejects, partition_by=None)
+def graph_rejects(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, out_dir: str | None = None) -> DataFrame:
+    """Model rows that became no node or edge, with the reason; a table that the graph load writes beside nodes and edges."""
+    src = exports(spark, root)
+    tables, _ = materialize.load_knowledge_graph(models.build_models(src, as_of), src.tenants(), out_dir or fresh_dir(spark, "graph"))
+    return tables["rejects"]
 
 
 # --- data checks ------------------------------------------------------------------------------------
@@ -559,10 +561,10 @@ def course_pagerank(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataF
     return analytics.course_pagerank(parts.nodes, parts.edges("IS_ENROLLED"))
 
 
-def community_labels(spark: SparkSession, root: str, as_of=EXPORT_CLOCK, iterations: int = 5) -> DataFrame:
+def community_labels(spark: SparkSession, root: str, as_of=EXPORT_CLOCK) -> DataFrame:
     """Communities of learners and items by label propagation over enrolments and views."""
     parts = _GraphParts(spark, root, as_of)
-    return analytics.community_labels(parts.nodes, [parts.edges("IS_ENROLLED"), parts.edges("HAS_WATCHED")], iterations)
+    return analytics.community_labels(parts.nodes, [parts.edges("IS_ENROLLED"), parts.edges("HAS_WATCHED")])
 
 
 def approx_distinct_viewers(spark: SparkSession, root: str) -> DataFrame:

@@ -64,11 +64,18 @@ def test_label_propagation_separates_cliques(spark):
     clique1 = [(a, b) for a in "pqrs" for b in "pqrs" if a < b]
     clique2 = [(a, b) for a in "wxyz" for b in "wxyz" if a < b]
     v, e = _frames(spark, list("pqrswxyz"), clique1 + clique2 + [("s", "w")])
-    got = {r.id: r.community for r in label_propagation(v, e, iterations=5).collect()}
+    got = {r.id: r.community for r in label_propagation(v, e).collect()}
     assert len({got[x] for x in "pqr"}) == 1 and len({got[x] for x in "xyz"}) == 1
     assert got["p"] != got["z"]
 
 
+def test_label_propagation_goes_on_until_labels_settle(spark):
+    chain = [f"v{i:02d}" for i in range(12)]
+    v, e = _frames(spark, chain, list(zip(chain, chain[1:], strict=False)))
+    assert {(r.community, r.size) for r in label_propagation(v, e).collect()} == {("v00", 12)}
+    assert label_propagation(v.limit(0), e.limit(0)).count() == 0
+
+
 def test_jobs_on_bundled_tables_match_brute_force(spark):
     from coursegraph import jobs
     from coursegraph.plans import graph as g
@@ -134,7 +141,9 @@ def test_community_job_matches_plain_label_propagation(spark):
             neighbours[a].add(b)
             neighbours[b].add(a)
     label = {v: v for v in vertices}
-    for _ in range(5):
+    seen = set()
+    while tuple(label.values()) not in seen:
+        seen.add(tuple(label.values()))
         new = {}
         for v in vertices:
             votes = Counter(label[w] for w in neighbours[v])

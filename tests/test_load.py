@@ -22,7 +22,10 @@ def test_load_report_matches_graph_queries(spark, scratch_dir):
     root = data("odd")
     report = {r.target: r for r in jobs.load_knowledge_graph(spark, root, out_dir=f"{scratch_dir}/g").collect()}
     assert set(report) == set(QUERY_OF_TARGET)
-    rejects = jobs.graph_rejects(spark, root).select(materialize.reject_target().alias("target"))
+    rejects = jobs.graph_rejects(spark, root, out_dir=f"{scratch_dir}/r")
+    assert rows_of(spark.read.parquet(f"{scratch_dir}/r/rejects").collect()) == rows_of(rejects.collect())
+    assert spark.read.parquet(f"{scratch_dir}/r/nodes/User").count() == report["User"].written
+    rejects = rejects.select(materialize.reject_target().alias("target"))
     rejected = {r.target: r["count"] for r in rejects.groupBy("target").count().collect()}
     for target, query in QUERY_OF_TARGET.items():
         assert report[target].written == query(spark, root).count(), target

@@ -9,6 +9,8 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from coursegraph import jobs
+from coursegraph.plans.materialize import EXPORT_ORDER, NODE_ORDER
 from coursegraph.sources import catalog
 from coursegraph.sources.sinks import JsonLinesWriter, delivery_report, export_batches, scan_models, write_table
 from coursegraph.sources.tables import SOURCE_KINDS, TENANT, Exports
@@ -75,3 +77,24 @@ def test_tenant_folders_equal_combined_layout(spark, scratch_dir):
     split = Exports(spark, folders=folders)
     for kind in SOURCE_KINDS:
         assert rows_of(split.table(kind).collect()) == rows_of(combined.table(kind).collect())
+
+
+def test_graph_export_stores_each_row_once_after_repeated_tasks(spark, scratch_dir):
+    class InterruptedWriter(JsonLinesWriter):
+        """Delivers every batch twice, as when a task dies halfway through a batch and is run again."""
+
+        def __call__(self, target, batch_id, rows):
+            super().__call__(target, batch_id, rows[: len(rows) // 2])
+            super().__call__(target, batch_id, rows)
+
+    report = {r.target: r for r in jobs.export_graph_batches(
+        spark, data("sf0.001"), out_dir=scratch_dir, writer=InterruptedWriter(f"{scratch_dir}/store"), batch_rows=50).collect()}
+    assert list(report) and set(report) == set(EXPORT_ORDER)
+    for target in EXPORT_ORDER:
+        kind = "nodes" if target in NODE_ORDER else "edges"
+        table = spark.read.parquet(f"{scratch_dir}/graph/{kind}/{target}")
+        key = "id" if kind == "nodes" else "src"
+        stored = [r[0] for r in spark.read.json(f"{scratch_dir}/store/{target}").select(key).collect()]
+        assert sorted(stored) == sorted(r[0] for r in table.select(key).collect()), target
+        assert report[target].rows_delivered == len(stored) and report[target].max_batch_rows <= 50
+        assert report[target].batches == len(os.listdir(f"{scratch_dir}/store/{target}"))
