@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
+import pytest
+
+from coursegraph.operators import graph_algorithms
 from coursegraph.operators.graph_algorithms import connected_components, label_propagation, pagerank
 
 VERTICES = ["a", "b", "c", "d", "e", "f", "g", "h", "lonely"]
@@ -76,6 +79,24 @@ def test_label_propagation_goes_on_until_labels_settle(spark):
     assert label_propagation(v.limit(0), e.limit(0)).count() == 0
 
 
+@pytest.fixture()
+def stored(monkeypatch):
+    """The column types of every table that an algorithm stores on its way."""
+    types, store = [], graph_algorithms._checkpoint
+
+    def record(df):
+        types.append([kind for _, kind in df.dtypes])
+        return store(df)
+
+    monkeypatch.setattr(graph_algorithms, "_checkpoint", record)
+    return types
+
+
+def test_label_rounds_store_numbers_only(spark, stored):
+    assert label_propagation(*_frames(spark, VERTICES, LINKS)).count() == len(VERTICES)
+    assert len(stored) > 2 and all(kind == "bigint" for types in stored[1:] for kind in types)
+
+
 def test_jobs_on_bundled_tables_match_brute_force(spark):
     from coursegraph import jobs
     from coursegraph.plans import graph as g
