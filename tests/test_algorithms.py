@@ -97,6 +97,19 @@ def test_label_rounds_store_numbers_only(spark, stored):
     assert len(stored) > 2 and all(kind == "bigint" for types in stored[1:] for kind in types)
 
 
+def test_pagerank_settles_within_thirty_rounds_when_links_join_two_sides(spark, stored):
+    links = [(f"user{i}", f"course{j}") for i in range(12) for j in range(4) if i % 4 <= j]
+    vertices = sorted({x for link in links for x in link}) + ["nobody"]
+    ranks = {r.id: r.rank for r in pagerank(*_frames(spark, vertices, links)).collect()}
+    assert len(stored) < 32
+    degree = {v: sum(v in link for link in links) for v in vertices}
+    for v in vertices:
+        received = sum(ranks[a if v == b else b] / degree[a if v == b else b] for a, b in links if v in (a, b))
+        due = (0.15 + 0.85 * ranks["nobody"]) / len(vertices) + 0.85 * received
+        assert abs(ranks[v] - due) < 1e-4 * due
+    assert abs(sum(ranks.values()) - 1.0) < 1e-4
+
+
 def test_jobs_on_bundled_tables_match_brute_force(spark):
     from coursegraph import jobs
     from coursegraph.plans import graph as g
