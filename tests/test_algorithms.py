@@ -110,6 +110,11 @@ def test_pagerank_settles_within_thirty_rounds_when_links_join_two_sides(spark,
     assert abs(sum(ranks.values()) - 1.0) < 1e-4
 
 
+def test_component_rounds_store_numbers_only(spark, stored):
+    assert connected_components(*_frames(spark, VERTICES, LINKS)).count() == len(VERTICES)
+    assert len(stored) > 2 and all(kind == "bigint" for types in stored[1:] for kind in types)
+
+
 def test_jobs_on_bundled_tables_match_brute_force(spark):
     from coursegraph import jobs
     from coursegraph.plans import graph as g
