@@ -23,9 +23,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursegraph.session import fresh_dir
+from coursegraph.sources.sinks import write_table
 from coursegraph.sources.tables import TENANT
 
 PAIR = [TENANT, "kind", "user_id", "item_id"]
@@ -49,22 +51,26 @@ def rating_examples(course_votes: DataFrame, asset_votes: DataFrame) -> DataFram
     return votes.groupBy(*PAIR).agg(F.avg("rating").alias("label"))
 
 
+def in_training(held_out_percent: int = 20) -> Column:
+    """Whether a pair is used for training, by a reproducible hash of the pair."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in PAIR]), F.lit(100)) >= held_out_percent
+
+
 def split(examples: DataFrame, held_out_percent: int = 20) -> tuple[DataFrame, DataFrame]:
     """Reproducible train / held-out split by a hash of the pair."""
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in PAIR]), F.lit(100))
-    return examples.where(bucket >= held_out_percent), examples.where(bucket < held_out_percent)
+    return examples.where(in_training(held_out_percent)), examples.where(~in_training(held_out_percent))
 
 
 def features(pairs: DataFrame, train: DataFrame, enrolments: DataFrame, views: DataFrame,
-             leave_one_out: bool = False) -> DataFrame:
+             leave_one_out: Column) -> DataFrame:
     """Feature columns for (tenant, kind, user, item) pairs; rating statistics come from ``train`` only.
 
-    With ``leave_one_out`` (for the training pairs themselves) each pair's own
+    Where ``leave_one_out`` holds (for the training pairs themselves) each pair's own
     rating is taken out of its user and item means, so the model never sees
     its label among its features.
     """
-    own = F.col("label") if leave_one_out else F.lit(0.0)
-    one = 1 if leave_one_out else 0
+    own = F.when(leave_one_out, F.col("label")).otherwise(0.0)
+    one = leave_one_out.cast("int")
     user_sums = train.groupBy(TENANT, "user_id").agg(F.sum("label").alias("_us"), F.count(F.lit(1)).alias("_un"))
     item_sums = train.groupBy(TENANT, "kind", "item_id").agg(F.sum("label").alias("_is"), F.count(F.lit(1)).alias("_in"))
     enrol = enrolments.where(F.col("idUser").isNotNull() & F.col("idCourse").isNotNull()).select(
@@ -121,11 +127,15 @@ def fit(train_features: DataFrame, reg_param: float = 0.05, elastic_net: float =
 
 def evaluate(course_votes: DataFrame, asset_votes: DataFrame, enrolments: DataFrame, views: DataFrame,
              held_out_percent: int = 20) -> DataFrame:
-    """Train on one split and report held-out RMSE and MAE of the model and of the training-mean baseline."""
-    examples = rating_examples(course_votes, asset_votes)
+    """Train on one split and report held-out RMSE and MAE of the model and of the training-mean baseline.
+
+    Examples and features are stored once: training and every error measure read them again.
+    """
+    stored = lambda df, name: write_table(df, fresh_dir(df.sparkSession, name), partition_by=None)
+    examples = stored(rating_examples(course_votes, asset_votes), "rating-examples")
     train, test = split(examples, held_out_percent)
-    train_f = features(train, train, enrolments, views, leave_one_out=True)
-    test_f = features(test, train, enrolments, views)
+    described = features(examples, train, enrolments, views, leave_one_out=in_training(held_out_percent))
+    train_f, test_f = split(stored(described, "rating-features"), held_out_percent)
     model = fit(train_f)
     mean = train.agg(F.avg("label")).first()[0]
     predicted = model.transform(test_f).select("label", F.least(F.greatest(F.col("prediction"), F.lit(1.0)), F.lit(5.0)).alias("prediction"))

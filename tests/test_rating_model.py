@@ -26,3 +26,17 @@ def test_learns_signal(spark):
     report = {r.model: r for r in rating_model.evaluate(votes, no_assets, enrol, no_views).collect()}
     assert report["linear_regression"].rmse < 0.7 * report["training_mean"].rmse
     assert report["linear_regression"].n_test > 0
+
+
+def test_features_are_built_once(spark, monkeypatch):
+    # Made-up ratings of twenty users for ten courses.
+    votes = spark.createDataFrame([("c1", u, i, 1 + (u + i) % 5) for u in range(20) for i in range(10)],
+                                  "customer_name string, idUser long, idCourse long, rating int")
+    empty = [spark.createDataFrame([], source_schema(kind))
+             for kind in ("app7020_content_rating", "learning_courseuser", "app7020_content_history")]
+    trained_on, fit = [], rating_model.fit
+    monkeypatch.setattr(rating_model, "fit", lambda described: trained_on.append(described) or fit(described))
+    report = rating_model.evaluate(votes, *empty).collect()
+    assert {r.n_train + r.n_test for r in report} == {200}
+    plan = trained_on[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
